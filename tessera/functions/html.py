@@ -17,6 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tessera.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()

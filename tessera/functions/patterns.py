@@ -27,3 +27,15 @@ def escape_regex(literal: str) -> str:
 def escape_replacement(literal: str) -> str:
     """Escape ``literal`` for use as a Java ``replaceAll`` replacement."""
     return literal.replace("\\", "\\\\").replace("$", "\\$")
+
+
+def let(value, body):
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Spark re-evaluates an outer expression each time a higher-order function's
+    lambda refers to it; binding it through a one-element ``transform`` makes it
+    a plain variable inside ``body``.
+    """
+    from pyspark.sql import functions as F
+
+    return F.transform(F.array(value), body)[0]

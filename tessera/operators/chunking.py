@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.patterns import TERMINATORS, WS, escape_regex
+from tessera.functions.patterns import TERMINATORS, WS, escape_regex, let
 from tessera.functions.text import split_whitespace
 
 CHUNK_TYPE = "array<struct<chunk_id:int,chunk_text:string,start_idx:int,end_idx:int>>"
@@ -113,12 +113,10 @@ def chunk_word_aligned(text, size: int = 1000, overlap: int = 200, align: str =
     if align not in ("trim", "snap"):
         raise ValueError("align must be 'trim' or 'snap'")
     text = _col(text)
-    spans = window_spans(text, size, overlap)
-    last = F.size(spans) - 1
     step = size - overlap
 
     if align == "trim":
-        def adjust(s, k):
+        def adjust(s, k, last):
             first = F.instr(_slice(text, s["start"], s["end"]), " ") - 1
             start = F.when((k > 0) & (first > 0), s["start"] + first + 1).otherwise(s["start"])
             q = _last_space(_slice(text, start, s["end"]))
@@ -130,12 +128,14 @@ def chunk_word_aligned(text, size: int = 1000, overlap: int = 200, align: str =
             q = _last_space(_slice(text, lo, cut))
             return F.when(q >= 0, lo + q + 1).otherwise(cut)
 
-        def adjust(s, k):
+        def adjust(s, k, last):
             start = F.when(k > 0, snap(s["start"])).otherwise(s["start"])
             end = F.when(k < last, snap(s["end"])).otherwise(s["end"])
             return F.struct(start.alias("start"), end.alias("end"))
 
-    return _spans_to_chunks(text, F.transform(spans, adjust))
+    aligned = let(window_spans(text, size, overlap),
+                  lambda sp: F.transform(sp, lambda s, k: adjust(s, k, F.size(sp) - 1)))
+    return _spans_to_chunks(text, aligned)
 
 
 def chunk_array(text, size: int = 100) -> Column:
@@ -155,18 +155,20 @@ def chunk_word_count(text, words: int = 200) -> Column:
     """Groups of ``words`` whitespace tokens joined by one space (no offsets)."""
     if words <= 0:
         raise ValueError("words must be positive")
-    tokens = split_whitespace(text)
-    m = F.coalesce(F.size(tokens), F.lit(0))
-    groups = F.transform(
-        F.sequence(F.lit(0), _ceil_div(m, words) - 1),
-        lambda i: F.struct(
-            i.cast("int").alias("chunk_id"),
-            F.array_join(F.slice(tokens, i * words + 1, words), " ").alias("chunk_text"),
-        ),
-    )
-    return F.when(m > 0, groups).otherwise(
-        _empty("array<struct<chunk_id:int,chunk_text:string>>")
-    )
+    empty = _empty("array<struct<chunk_id:int,chunk_text:string>>")
+
+    def groups(tokens):
+        m = F.coalesce(F.size(tokens), F.lit(0))
+        out = F.transform(
+            F.sequence(F.lit(0), _ceil_div(m, words) - 1),
+            lambda i: F.struct(
+                i.cast("int").alias("chunk_id"),
+                F.array_join(F.slice(tokens, i * words + 1, words), " ").alias("chunk_text"),
+            ),
+        )
+        return F.when(m > 0, out).otherwise(empty)
+
+    return let(split_whitespace(text), groups)
 
 
 def _prefix_spans(lengths: Column, gaps: Column) -> Column:
@@ -177,8 +179,9 @@ def _prefix_spans(lengths: Column, gaps: Column) -> Column:
         F.lit(0).alias("i"),
     )
 
-    def step(acc, length):
-        gap = F.coalesce(F.try_element_at(gaps, acc["i"] + 1), F.lit(0))
+    def step(acc, pair):
+        length = pair["length"]
+        gap = F.coalesce(pair["gap"], F.lit(0))
         return F.struct(
             F.concat(
                 acc["spans"],
@@ -188,7 +191,8 @@ def _prefix_spans(lengths: Column, gaps: Column) -> Column:
             (acc["i"] + 1).alias("i"),
         )
 
-    return F.aggregate(lengths, state, step, lambda acc: acc["spans"])
+    pairs = F.arrays_zip(lengths.alias("length"), gaps.alias("gap"))
+    return F.aggregate(pairs, state, step, lambda acc: acc["spans"])
 
 
 def _split_chunks(text: Column, separator: str) -> Column:
@@ -250,9 +254,11 @@ def chunk_semantic(
         F.lit(0).alias("cur_start"),
         F.lit(0).alias("cur_len"),
         F.lit(0).alias("pos"),
+        sep_len.alias("sep_len"),
     )
 
     def step(acc, section):
+        sep_len = acc["sep_len"]
         length = F.char_length(section)
         cur_len = acc["cur_len"]
         emit = (cur_len + length > max_size) & (cur_len >= min_size)
@@ -263,6 +269,7 @@ def chunk_semantic(
             F.when(restart, acc["pos"]).otherwise(acc["cur_start"]).alias("cur_start"),
             F.when(restart, length).otherwise(cur_len + sep_len + length).alias("cur_len"),
             (acc["pos"] + length + sep_len).alias("pos"),
+            sep_len.alias("sep_len"),
         )
 
     def finish(acc):

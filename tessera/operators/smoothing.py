@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.patterns import TERMINATORS, WS, escape_regex
+from tessera.functions.patterns import TERMINATORS, WS, escape_regex, let
 
 _TERM = f"[{escape_regex(TERMINATORS)}]"
 
@@ -53,7 +53,11 @@ def smooth_sentence_boundary(chunks, max_lookback: int = 100, max_lookahead: int
     Offsets follow the kept text. Trimmed text is not handed to neighbours.
     Each stage is its own ``transform`` so no regular expression runs twice.
     """
-    chunks = _col(chunks)
+    return let(_col(chunks), lambda c: _sentence_boundary(c, max_lookback, max_lookahead,
+                                                          keep_terminator))
+
+
+def _sentence_boundary(chunks, max_lookback, max_lookahead, keep_terminator):
     n = F.size(chunks)
     dropped = F.transform(
         chunks,
@@ -63,6 +67,10 @@ def smooth_sentence_boundary(chunks, max_lookback: int = 100, max_lookahead: int
                                     _lead_drop(c["chunk_text"], max_lookback)).otherwise(F.lit(0)),
         ),
     )
+    return let(dropped, lambda d: _keep_tails(chunks, d, n, max_lookahead, keep_terminator))
+
+
+def _keep_tails(chunks, dropped, n, max_lookahead, keep_terminator):
     trimmed = F.transform(
         F.arrays_zip(chunks.alias("orig"), dropped.alias("cut")),
         lambda z: z["cut"].withField(
@@ -109,7 +117,10 @@ def smooth_overlap(chunks, max_lookback: int = 100, max_lookahead: int = 100,
     (nothing by default, which can fuse words). Offsets stay those of the core.
     A limit of 0 adds nothing on that side.
     """
-    chunks = _col(chunks)
+    return let(_col(chunks), lambda c: _overlap(c, max_lookback, max_lookahead, joiner))
+
+
+def _overlap(chunks, max_lookback, max_lookahead, joiner):
     n = F.size(chunks)
     empty = F.lit("")
     ctx = F.transform(
@@ -121,7 +132,12 @@ def smooth_overlap(chunks, max_lookback: int = 100, max_lookahead: int = 100,
         ),
     )
 
-    def one(c, i):
+    return let(ctx, lambda cx: F.transform(chunks, lambda c, i: _attach(c, i, cx, n, max_lookback,
+                                                                         max_lookahead, joiner)))
+
+
+def _attach(c, i, ctx, n, max_lookback, max_lookahead, joiner):
+        empty = F.lit("")
         prev = F.when(i > 0, ctx[i - 1])
         nxt = F.when(i < n - 1, ctx[i + 1])
         prefix = F.when(F.coalesce(prev["filled"], F.lit(False)) & (max_lookback > 0),
@@ -133,8 +149,6 @@ def smooth_overlap(chunks, max_lookback: int = 100, max_lookahead: int = 100,
                     .otherwise(F.concat(prefix, text, suffix))
         return c.withField("chunk_text", smoothed)
 
-    return F.transform(chunks, one)
-
 
 def smooth_chunk_table(chunks: DataFrame, doc_key: str, method: str = "sentence_boundary",
                        **options) -> DataFrame:
