@@ -171,3 +171,110 @@ def tfidf_ngrams(spark, base_dir: str, n_max: int = 2) -> DataFrame:
         "doc_id", with_ngrams("tokens", n_max).alias("terms")).checkpoint(eager=True)
     model = fit_vocabulary(docs, "terms")
     return model.weights(docs, ["doc_id"], "terms")
+
+
+# -- reference SQL (DuckDB, over the tables registered as views by name) ---------
+
+def _ws() -> str:
+    from tessera.functions.patterns import WS
+
+    return WS
+
+
+def _stop_list() -> str:
+    from tessera.functions.stopwords import ENGLISH_STOP_WORDS
+
+    return ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+
+
+_DOCS = "WITH d AS (SELECT doc_id, any_value(body) AS body FROM corpus_docs GROUP BY doc_id)"
+
+CHUNK_ARRAY_SQL = _DOCS + """
+SELECT doc_id,
+       CASE WHEN body IS NULL THEN NULL
+            WHEN length(body) = 0 THEN []::VARCHAR[]
+            ELSE list_transform(range(0, length(body), 100), lambda i: substr(body, i + 1, 100)) END AS chunks
+FROM d"""
+
+CHUNK_SLIDING_SQL = _DOCS + """,
+w AS (SELECT doc_id, body, length(body) AS n FROM d WHERE length(body) > 0)
+SELECT doc_id, k::INT AS chunk_id, substr(body, k * 800 + 1, least(k * 800 + 1000, n) - k * 800) AS chunk_text,
+       (k * 800)::INT AS start_idx, least(k * 800 + 1000, n)::INT AS end_idx
+FROM w, range(0, CAST(ceil(n / 800.0) AS BIGINT)) t(k)"""
+
+CHUNK_WORD_ALIGNED_SQL = _DOCS + """,
+w AS (SELECT doc_id, body, length(body) AS n,
+             CASE WHEN length(body) <= 1000 THEN 1 ELSE CAST(ceil((length(body) - 1000) / 800.0) AS BIGINT) + 1 END AS cnt
+      FROM d WHERE length(body) > 0),
+k AS (SELECT doc_id, body, n, cnt, k, k * 800 AS s0, least(k * 800 + 1000, n) AS e0
+      FROM w, range(0, cnt) t(k)),
+s AS (SELECT *, CASE WHEN k > 0 AND strpos(substr(body, s0 + 1, e0 - s0), ' ') - 1 > 0
+                     THEN s0 + strpos(substr(body, s0 + 1, e0 - s0), ' ') ELSE s0 END AS s1 FROM k),
+r AS (SELECT *, substr(body, s1 + 1, e0 - s1) AS rest FROM s),
+e AS (SELECT *, CASE WHEN k < cnt - 1 AND contains(rest, ' ')
+                          AND length(regexp_extract(rest, '^([\\s\\S]*) ', 1)) > 0
+                     THEN s1 + length(regexp_extract(rest, '^([\\s\\S]*) ', 1)) ELSE e0 END AS e1 FROM r)
+SELECT doc_id, k::INT AS chunk_id, substr(body, s1 + 1, e1 - s1) AS chunk_text, s1::INT AS start_idx, e1::INT AS end_idx
+FROM e"""
+
+CHUNK_MULTISCALE_SQL = _DOCS + """,
+w AS (SELECT doc_id, body, length(body) AS n FROM d WHERE length(body) > 0),
+tiles AS (
+  SELECT doc_id, body, n, s.size, s.ord, t.k
+  FROM w, (VALUES (1024, 0), (512, 1), (256, 2)) s(size, ord), range(0, CAST(ceil(n / s.size) AS BIGINT)) t(k)
+  WHERE s.ord = 0 OR (s.ord = 1 AND n > 1024) OR (s.ord = 2 AND n > 512 AND n > 1024))
+SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY ord, k) - 1)::INT AS chunk_id,
+       substr(body, k * size + 1, least(size, n - k * size)) AS chunk_text, (k * size)::INT AS start_idx,
+       least(k * size + size, n)::INT AS end_idx, size::INT AS chunk_size
+FROM tiles"""
+
+
+def _sql_tokens(expr: str) -> str:
+    return f"list_filter(regexp_split_to_array({expr}, '[{_ws()}]+'), lambda x: x <> '')"
+
+
+CHUNK_WORD_COUNT_SQL = _DOCS + f""",
+t AS (SELECT doc_id, {_sql_tokens('body')} AS toks FROM d WHERE body IS NOT NULL),
+g AS (SELECT doc_id, toks, len(toks) AS m FROM t WHERE len(toks) > 0)
+SELECT doc_id, i::INT AS chunk_id, array_to_string(toks[i * 200 + 1 : i * 200 + 200], ' ') AS chunk_text
+FROM g, range(0, CAST(ceil(m / 200.0) AS BIGINT)) r(i)"""
+
+CLEAN_CHAIN_SQL = _DOCS + f"""
+SELECT doc_id,
+       regexp_replace(regexp_replace(regexp_replace(lower(body), '[^\\p{{L}}\\p{{N}}_{_ws()}]', '', 'g'),
+                                     '\\p{{Nd}}+', '', 'g'), '[{_ws()}]+', ' ', 'g') AS cleaned_text
+FROM d"""
+
+REMOVE_STOPWORDS_SQL = _DOCS + f"""
+SELECT doc_id,
+       CASE WHEN body IS NULL OR body = '' THEN NULL
+            ELSE array_to_string(list_filter({_sql_tokens('body')},
+                                             lambda x: lower(x) NOT IN ({_stop_list()})), ' ') END AS cleaned_text
+FROM d"""
+
+TOKENIZE_SQL = _DOCS + f"""
+SELECT doc_id,
+       CASE WHEN body IS NULL OR body = '' THEN NULL
+            ELSE regexp_extract_all(body, '(?:[\\p{{L}}\\p{{N}}_]\\p{{M}}*)+|[^{_ws()}]') END AS tokens
+FROM d"""
+
+FILTER_TEXT_SQL = _DOCS + f""",
+s AS (SELECT doc_id, length(body)::INT AS n_chars, len({_sql_tokens('body')})::INT AS n_words
+      FROM d WHERE body IS NOT NULL)
+SELECT * FROM s WHERE n_chars BETWEEN 200 AND 50000 AND n_words BETWEEN 30 AND 10000"""
+
+_TOKEN_ROWS = _DOCS + f""",
+t AS (SELECT doc_id, unnest(list_filter(regexp_split_to_array(lower(body), '[ \\t\\n\\x0B\\f\\r]'),
+                                        lambda x: x <> '' AND x NOT IN ({_stop_list()}))) AS term
+      FROM d WHERE body IS NOT NULL),
+n AS (SELECT count(*) AS n_docs FROM d),
+df AS (SELECT term, count(DISTINCT doc_id) AS df FROM t GROUP BY term),
+vocab AS (SELECT term, df FROM df, n WHERE df >= 5 AND df <= 0.95 * n.n_docs ORDER BY df DESC, term LIMIT 10000)"""
+
+CORPUS_VOCABULARY_SQL = _TOKEN_ROWS + """
+SELECT term, (row_number() OVER (ORDER BY df DESC, term) - 1)::INT AS rank, df,
+       ln((n.n_docs + 1.0) / (df + 1.0)) AS idf
+FROM vocab, n"""
+
+TERM_FREQUENCY_SQL = _TOKEN_ROWS + """
+SELECT doc_id, term, count(*) AS tf FROM t JOIN vocab USING (term) GROUP BY doc_id, term"""

@@ -266,3 +266,32 @@ def top_terms(weighted: DataFrame, k: int = 3) -> DataFrame:
         "doc_id", "chunk_id", (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("p.term").alias("term"), F.col("p.weight").alias("weight"),
     )
+
+
+# Reference SQL (DuckDB) for chunk_top_terms: the same cleaning, windows and weights.
+def _chunk_top_terms_sql() -> str:
+    from tessera.functions.patterns import WS
+    from tessera.functions.stopwords import ENGLISH_STOP_WORDS
+
+    stops = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+    return f"""
+WITH d AS (SELECT doc_id, any_value(body) AS body FROM corpus_docs GROUP BY doc_id),
+c AS (SELECT doc_id, trim(regexp_replace(regexp_replace(lower(body), '[^\\p{{L}}\\p{{N}}_{WS}]', '', 'g'),
+                                         '[{WS}]+', ' ', 'g'), ' ') AS t FROM d),
+s AS (SELECT doc_id, t, length(t) AS n FROM c WHERE t IS NOT NULL AND length(t) > 0),
+ch AS (SELECT doc_id, k AS chunk_id, substr(t, k * 800 + 1, least(k * 800 + 1000, n) - k * 800) AS chunk_text
+       FROM s, range(0, CASE WHEN n <= 1000 THEN 1 ELSE CAST(ceil((n - 1000) / 800.0) AS BIGINT) + 1 END) g(k)),
+tok AS (SELECT doc_id, chunk_id, unnest(list_filter(string_split(chunk_text, ' '),
+                                                    lambda x: x <> '' AND x NOT IN ({stops}))) AS term FROM ch),
+nn AS (SELECT count(*) AS n_chunks FROM ch),
+df AS (SELECT term, count(DISTINCT (doc_id, chunk_id)) AS df FROM tok GROUP BY term),
+vocab AS (SELECT term, df FROM df, nn WHERE df >= 5 AND df <= 0.95 * nn.n_chunks ORDER BY df DESC, term LIMIT 10000),
+tf AS (SELECT doc_id, chunk_id, term, count(*) AS tf FROM tok JOIN vocab USING (term) GROUP BY ALL),
+w AS (SELECT doc_id, chunk_id, term, round(tf * ln((nn.n_chunks + 1.0) / (df + 1.0)), 6) AS weight
+      FROM tf JOIN vocab USING (term), nn),
+r AS (SELECT *, row_number() OVER (PARTITION BY doc_id, chunk_id ORDER BY weight DESC, term) AS rank
+      FROM w WHERE weight > 0)
+SELECT doc_id, chunk_id::INT AS chunk_id, rank::INT AS rank, term, weight FROM r WHERE rank <= 3"""
+
+
+CHUNK_TOP_TERMS_SQL = _chunk_top_terms_sql()
