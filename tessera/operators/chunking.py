@@ -163,7 +163,9 @@ def chunk_word_count(text, words: int = 200) -> Column:
             F.sequence(F.lit(0), _ceil_div(m, words) - 1),
             lambda i: F.struct(
                 i.cast("int").alias("chunk_id"),
-                F.array_join(F.slice(tokens, i * words + 1, words), " ").alias("chunk_text"),
+                F.array_join(F.transform(
+                    F.sequence(i * words, F.least(i * words + words, m) - 1),
+                    lambda j: F.get(tokens, j)), " ").alias("chunk_text"),
             ),
         )
         return F.when(m > 0, out).otherwise(empty)

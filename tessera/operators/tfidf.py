@@ -59,20 +59,20 @@ def with_ngrams(tokens, n_max: int = 2, n_min: int = 1) -> Column:
     return let(_col(tokens), lambda t: _ngrams(t, n_max, n_min))
 
 
+def _gram_at(tokens, n):
+    return lambda i: F.concat_ws(" ", *[F.get(tokens, i + j) for j in range(n)])
+
+
 def _ngrams(tokens, n_max, n_min):
+    # Element access is constant-time, unlike ``slice``, which copies the array per call.
     m = F.size(tokens)
     parts = []
     for n in range(n_min, n_max + 1):
         if n == 1:
             parts.append(tokens)
             continue
-        parts.append(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(m - n + 1, F.lit(0))),
-                lambda i, n=n: F.array_join(F.slice(tokens, i, n), " "),
-            )
-        )
-        parts[-1] = F.when(m >= n, parts[-1]).otherwise(F.array().cast("array<string>"))
+        grams = F.transform(F.sequence(F.lit(0), F.greatest(m - n, F.lit(0))), _gram_at(tokens, n))
+        parts.append(F.when(m >= n, grams).otherwise(F.array().cast("array<string>")))
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 

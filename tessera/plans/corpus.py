@@ -21,15 +21,14 @@ from tessera.operators.tfidf import (
     fit_vocabulary,
     with_ngrams,
 )
-from tessera.session import read_table
+from tessera.session import distinct_by, read_table
 
 CHUNK_COLUMNS = ["doc_id", "chunk_id", "chunk_text", "start_idx", "end_idx"]
 
 
 def corpus_bodies(spark, base_dir: str) -> DataFrame:
     """``doc_id`` and ``body`` of each distinct document."""
-    return read_table(spark, base_dir, "corpus_docs").select("doc_id", "body") \
-        .dropDuplicates(["doc_id"])
+    return distinct_by(read_table(spark, base_dir, "corpus_docs").select("doc_id", "body"), ["doc_id"])
 
 
 def _chunk_rows(spark, base_dir: str, chunks) -> DataFrame:

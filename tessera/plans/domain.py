@@ -33,7 +33,7 @@ from tessera.functions.text import (
 )
 from tessera.operators.chunking import chunk_fixed, explode_chunks
 from tessera.operators.tfidf import fit_vocabulary, remove_stop_tokens
-from tessera.session import read_table, require_columns, scratch_path
+from tessera.session import distinct_by, read_table, require_columns, scratch_path
 from tessera.sinks.files import write_files
 
 STAGES = ("extracted", "preprocessed", "chunked", "embedded")
@@ -74,7 +74,7 @@ class DomainJob:
         docs = source
         if self.domain is not None:
             docs = docs.where(normalized_domain(self.domain_col) == self.domain)
-        docs = docs.select(*needed).dropDuplicates([self.id_col])
+        docs = distinct_by(docs.select(*needed), [self.id_col])
         text = F.col(self.text_col)
         if self.content_type_col:
             is_html = F.col(self.content_type_col) == "text/html"

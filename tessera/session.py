@@ -48,6 +48,29 @@ def require_columns(df: DataFrame, columns) -> None:
         raise ValueError(f"missing configured column(s) {missing}; have {df.columns}")
 
 
+def work_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy text work: at least two per core of the cluster.
+
+    Text stages (regular expressions, chunking, parsing, encoding) cost far more
+    per byte than a scan, so they are spread by core count rather than left to
+    adaptive coalescing, which packs a small-but-expensive input into one task.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism * 2, shuffle)
+
+
 def distinct_by(df: DataFrame, keys) -> DataFrame:
-    """One row per key, for tables whose rows with equal keys are exact copies."""
-    return df.dropDuplicates(list(keys))
+    """One row per key, for tables whose rows with equal keys are exact copies.
+
+    The rows are hash-partitioned by key into ``work_partitions`` first; the
+    de-duplication reuses that partitioning, so it is a single shuffle and the
+    result stays clustered by key for later per-key work.
+    """
+    keys = list(keys)
+    return df.repartition(work_partitions(df.sparkSession), *keys).dropDuplicates(keys)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over ``work_partitions`` when its scan yields fewer partitions."""
+    n = work_partitions(df.sparkSession)
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
