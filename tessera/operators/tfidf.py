@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tessera.functions.patterns import let
 from tessera.functions.stopwords import stop_words
 from tessera.functions.text import split_ascii_whitespace
+from tessera.session import work_partitions
 
 VOCABULARY_SCHEMA = StructType([
     StructField("term", StringType(), False),
@@ -103,7 +104,13 @@ class VocabularyModel:
         return counts.select(*keys, "term", (F.col("tf") * F.col("idf")).alias("weight"))
 
     def weight_arrays(self, df: DataFrame, keys: Sequence[str], tokens) -> DataFrame:
-        """Every row of ``df`` plus ``terms`` (ascending) and aligned ``weights``."""
+        """Every row of ``df`` plus ``terms`` (ascending) and aligned ``weights``.
+
+        ``df`` is hash-partitioned by ``keys`` once; the term counts, the regrouping
+        per row and the join back to the rows all reuse that partitioning, so the
+        whole step has a single exchange.
+        """
+        df = df.repartition(work_partitions(df.sparkSession), *keys)
         per_row = self.weights(df, keys, tokens).groupBy(*keys).agg(
             F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("_tw")
         )
