@@ -277,3 +277,58 @@ FROM vocab, n"""
 
 TERM_FREQUENCY_SQL = _TOKEN_ROWS + """
 SELECT doc_id, term, count(*) AS tf FROM t JOIN vocab USING (term) GROUP BY doc_id, term"""
+
+
+# -- single cleaning steps and fixed windows over the corpus ----------------------
+
+def _cleaned(spark, base_dir: str, fn) -> DataFrame:
+    return corpus_bodies(spark, base_dir).select("doc_id", fn("body").alias("cleaned_text"))
+
+
+def lowercase(spark, base_dir: str) -> DataFrame:
+    """Bodies lowercased."""
+    return _cleaned(spark, base_dir, T.lowercase)
+
+
+def remove_punctuation(spark, base_dir: str) -> DataFrame:
+    """Bodies without characters other than letters, digits, underscore and whitespace."""
+    return _cleaned(spark, base_dir, T.remove_punctuation)
+
+
+def remove_numbers(spark, base_dir: str) -> DataFrame:
+    """Bodies without runs of decimal digits."""
+    return _cleaned(spark, base_dir, T.remove_numbers)
+
+
+def collapse_whitespace(spark, base_dir: str) -> DataFrame:
+    """Bodies with each whitespace run turned into one space (not trimmed)."""
+    return _cleaned(spark, base_dir, T.collapse_whitespace)
+
+
+def standardize_finance_terms(spark, base_dir: str) -> DataFrame:
+    """Bodies with finance synonyms rewritten to their standard terms."""
+    return _cleaned(spark, base_dir, lambda c: T.rewrite_terms(c, T.FINANCE_TERMS))
+
+
+def extract_financial_metrics(spark, base_dir: str) -> DataFrame:
+    """Amounts and percentages mentioned in each body."""
+    docs = corpus_bodies(spark, base_dir)
+    return docs.select("doc_id", T.extract_financial_metrics("body").alias("financial_metrics"))
+
+
+def chunk_fixed(spark, base_dir: str, size: int = 1000, overlap: int = 0) -> DataFrame:
+    """Fixed 1000-character windows, stopping at the first that reaches the end."""
+    return _chunk_rows(spark, base_dir, C.chunk_fixed("body", size, overlap))
+
+
+REMOVE_NUMBERS_SQL = _DOCS + """
+SELECT doc_id, regexp_replace(body, '\\p{Nd}+', '', 'g') AS cleaned_text FROM d"""
+
+COLLAPSE_WHITESPACE_SQL = _DOCS + f"""
+SELECT doc_id, regexp_replace(body, '[{_ws()}]+', ' ', 'g') AS cleaned_text FROM d"""
+
+CHUNK_FIXED_SQL = _DOCS + """,
+w AS (SELECT doc_id, body, length(body) AS n FROM d WHERE length(body) > 0)
+SELECT doc_id, k::INT AS chunk_id, substr(body, k * 1000 + 1, least(k * 1000 + 1000, n) - k * 1000) AS chunk_text,
+       (k * 1000)::INT AS start_idx, least(k * 1000 + 1000, n)::INT AS end_idx
+FROM w, range(0, CASE WHEN n <= 1000 THEN 1 ELSE CAST(ceil((n - 1000) / 1000.0) AS BIGINT) + 1 END) t(k)"""
