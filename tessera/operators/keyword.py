@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tessera.operators.tfidf import VocabularyModel
+from tessera.operators.vectors import top_k_per_group
 
 
 def record_norms(postings: DataFrame, key: str) -> DataFrame:
@@ -34,7 +34,6 @@ def keyword_top_k(model: VocabularyModel, postings: DataFrame, queries: DataFram
         .select(query_id, key, (F.col("_dot") / (F.col("_qnorm") * F.col("_rnorm"))).alias("score"))
     scored = scored.where(F.col("score") > 0)
     ks = queries.select(query_id, F.col(k_col).alias("_k"))
-    w = Window.partitionBy(query_id).orderBy(F.desc("score"), key)
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")) \
-        .join(F.broadcast(ks), query_id).where(F.col("rank") <= F.col("_k"))
+    kmax = int(ks.agg(F.max("_k")).first()[0] or 0)
+    ranked = top_k_per_group(scored, query_id, [F.desc("score"), F.col(key)], kmax, ks)
     return ranked.select(query_id, "rank", key, "score")

@@ -159,10 +159,22 @@ def nearest(records: DataFrame, queries: DataFrame, *, k_col: str | None = "k",
     if radius is not None:
         return cands
     kdf = spark.createDataFrame([(int(q), int(kk)) for q, kk in zip(qids, ks)], f"{query_id} long, _k int")
-    w = Window.partitionBy(query_id).orderBy("distance", record_id)
-    ranked = cands.withColumn("rank", F.row_number().over(w).cast("int"))
-    ranked = ranked.join(F.broadcast(kdf), query_id).where(F.col("rank") <= F.col("_k"))
-    return ranked.select(query_id, "rank", record_id, "distance")
+    return top_k_per_group(cands, query_id, [F.col("distance"), F.col(record_id)], kmax, kdf) \
+        .select(query_id, "rank", record_id, "distance")
+
+
+def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], kmax: int,
+                    ks: DataFrame) -> DataFrame:
+    """Rows ranked 1.. within ``group`` by ``order``, keeping each group's own ``_k`` from ``ks``.
+
+    The literal bound ``kmax`` lets Spark cut each group to its best rows inside
+    every task before the shuffle (a partial window group limit), so no task
+    ever sorts a whole group; the per-group ``_k`` (at most ``kmax``) is applied
+    after that against the small, broadcast ``ks`` table.
+    """
+    w = Window.partitionBy(group).orderBy(*order)
+    ranked = df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(kmax))
+    return ranked.join(F.broadcast(ks), group).where(F.col("rank") <= F.col("_k"))
 
 
 # -- approximate search (inverted file over k-means cells) --------------------------
@@ -192,10 +204,11 @@ def approx_nearest(records: DataFrame, queries: DataFrame, model, *, probes: int
     dist = F.sqrt(F.aggregate(
         F.zip_with(F.col(record_vec).cast("array<double>"), F.col("_qv").cast("array<double>"),
                    lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
-    scored = pairs.select(query_id, "_k", record_id, dist.alias("distance"))
-    w = Window.partitionBy(query_id).orderBy("distance", record_id)
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("_k"))
-    return ranked.select(query_id, "rank", record_id, "distance")
+    scored = pairs.select(query_id, record_id, dist.alias("distance"))
+    ks = queries.select(query_id, F.col(k_col).alias("_k"))
+    kmax = int(ks.agg(F.max("_k")).first()[0] or 0)
+    return top_k_per_group(scored, query_id, [F.col("distance"), F.col(record_id)], kmax, ks) \
+        .select(query_id, "rank", record_id, "distance")
 
 
 # -- principal components ----------------------------------------------------------------
