@@ -116,8 +116,10 @@ def nearest(records: DataFrame, queries: DataFrame, *, k_col: str | None = "k",
 
     cols = [record_id, record_vec] + ([record_filter] if record_filter else [])
     recs = records.select(*cols)
+    shared = spark.sparkContext.broadcast((qids, qmat, ks, qfilt, radius))
 
     def local_best(batches):
+        qids, qmat, ks, qfilt, radius = shared.value
         keep = {i: (np.empty(0), np.empty(0, dtype=object)) for i in range(len(qids))}
         found = []
         for pdf in batches:

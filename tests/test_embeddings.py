@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.functions.porter import stem as porter_stem
 from tessera.operators.embedding import embed_distinct, encode_with, make_encoder

@@ -6,7 +6,6 @@ import math
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tessera.plans import search
 

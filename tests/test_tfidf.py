@@ -7,7 +7,7 @@ import math
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from tessera.operators.tfidf import corpus_tokens, fit_hashed_tfidf, fit_vocabulary, with_ngrams
+from tessera.operators.tfidf import corpus_tokens, fit_vocabulary, with_ngrams
 from tessera.plans import corpus
 
 
