@@ -172,7 +172,7 @@ def tfidf_ngrams(spark, base_dir: str, n_max: int = 2) -> DataFrame:
     return model.weights(docs, ["doc_id"], "terms")
 
 
-# -- reference SQL (DuckDB, over the tables registered as views by name) ---------
+# -- expected-result SQL (DuckDB, over the tables registered as views by name) ---------
 
 def _ws() -> str:
     from tessera.functions.patterns import WS

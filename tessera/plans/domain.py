@@ -268,7 +268,7 @@ def top_terms(weighted: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for chunk_top_terms: the same cleaning, windows and weights.
+# Expected-result SQL (DuckDB) for chunk_top_terms: the same cleaning, windows and weights.
 def _chunk_top_terms_sql() -> str:
     from tessera.functions.patterns import WS
     from tessera.functions.stopwords import ENGLISH_STOP_WORDS
