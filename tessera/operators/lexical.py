@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 from tessera.functions.porter import stem as porter_stem
 from tessera.functions.shipping import ship_by_value
 from tessera.functions.text import split_whitespace
+from tessera.session import checkpointed
 
 ship_by_value(__name__)
 
@@ -69,7 +70,7 @@ def stem_tokens(docs: DataFrame, key: str = "doc_id", text_col: str = "body",
 
     vocab = toks.select("token").distinct()
     stems = vocab.select("token", _stem("token").alias("out"))
-    stems = _maybe_broadcast(stems.checkpoint(eager=True))
+    stems = _maybe_broadcast(stems.transform(checkpointed))
     joined = toks.join(stems, "token").select(key, "pos", "out")
     return _reassemble(docs.select(key, text_col), key, text_col, joined, out_col)
 

@@ -21,7 +21,7 @@ from tessera.operators.tfidf import (
     fit_vocabulary,
     with_ngrams,
 )
-from tessera.session import distinct_by, read_table
+from tessera.session import checkpointed, distinct_by, read_table
 
 CHUNK_COLUMNS = ["doc_id", "chunk_id", "chunk_text", "start_idx", "end_idx"]
 
@@ -145,7 +145,7 @@ def _token_docs(spark, base_dir: str, stop_language="english") -> DataFrame:
 
 def tfidf_hashed(spark, base_dir: str, num_features: int = 10000, min_doc_freq: int = 5) -> DataFrame:
     """TF-IDF in 10,000 hashed buckets; buckets in fewer than 5 documents weigh 0."""
-    docs = _token_docs(spark, base_dir).checkpoint(eager=True)
+    docs = _token_docs(spark, base_dir).transform(checkpointed)
     model = fit_hashed_tfidf(docs, "tokens", num_features, min_doc_freq)
     return model.bucket_weights(docs, ["doc_id"])
 
@@ -159,7 +159,7 @@ def corpus_vocabulary(spark, base_dir: str, min_df: int = 5, max_df: float = 0.9
 
 def term_frequency(spark, base_dir: str, binary: bool = False) -> DataFrame:
     """Occurrences (or 0/1 presence) of vocabulary terms per document."""
-    docs = _token_docs(spark, base_dir).checkpoint(eager=True)
+    docs = _token_docs(spark, base_dir).transform(checkpointed)
     model = fit_vocabulary(docs, "tokens")
     return model.term_frequencies(docs, ["doc_id"], "tokens", binary)
 
@@ -167,7 +167,7 @@ def term_frequency(spark, base_dir: str, binary: bool = False) -> DataFrame:
 def tfidf_ngrams(spark, base_dir: str, n_max: int = 2) -> DataFrame:
     """TF-IDF over unigrams and bigrams on a pruned vocabulary."""
     docs = _token_docs(spark, base_dir).select(
-        "doc_id", with_ngrams("tokens", n_max).alias("terms")).checkpoint(eager=True)
+        "doc_id", with_ngrams("tokens", n_max).alias("terms")).transform(checkpointed)
     model = fit_vocabulary(docs, "terms")
     return model.weights(docs, ["doc_id"], "terms")
 

@@ -33,7 +33,7 @@ from tessera.functions.text import (
 )
 from tessera.operators.chunking import chunk_fixed, explode_chunks
 from tessera.operators.tfidf import fit_vocabulary, remove_stop_tokens
-from tessera.session import distinct_by, read_table, require_columns, scratch_path
+from tessera.session import checkpointed, distinct_by, read_table, require_columns, scratch_path
 from tessera.sinks.files import write_files
 
 STAGES = ("extracted", "preprocessed", "chunked", "embedded")
@@ -146,7 +146,7 @@ class DomainJob:
                 current.write.mode("overwrite").parquet(path)
                 current = spark.read.parquet(path)
             elif stage == "chunked":
-                current = current.checkpoint(eager=True)
+                current = current.transform(checkpointed)
         loaded = Observation("loaded")
         write_files(current.observe(loaded, F.count(F.lit(1)).alias("records")),
                     target, target_format)

@@ -74,3 +74,9 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over ``work_partitions`` when its scan yields fewer partitions."""
     n = work_partitions(df.sparkSession)
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, cutting its lineage (eager)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
