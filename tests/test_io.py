@@ -123,3 +123,32 @@ def test_collection_merge_rewrites_by_key(spark):
     out = merge_into_collection(upd, path, ["k"], deleted_keys=gone, buckets=8)
     rows = {r.k: r.v for r in out.collect()}
     assert rows[3] == "new" and rows[99] == "added" and 4 not in rows and len(rows) == 50
+
+
+def test_records_sent_per_partition_to_a_client(spark):
+    from tessera.functions.shipping import ship_by_value
+    from tessera.sinks.vectors import send_partitions
+
+    ship_by_value(__name__)
+    folder = scratch_path(spark, "client")
+    os.makedirs(folder)
+    df = spark.range(0, 1000, numPartitions=4).selectExpr("cast(id as string) as id", "array(1.0f) as embedding")
+    send_partitions(df, lambda: _FileClient(folder), batch_size=64)
+    ids = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name)) as fh:
+            ids += fh.read().split()
+    assert sorted(ids, key=int) == [str(i) for i in range(1000)]
+
+
+class _FileClient:
+    """A stand-in store client that appends each batch's ids to a file of its own."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def upsert(self, batch):
+        import uuid as _uuid
+
+        with open(os.path.join(self.folder, _uuid.uuid4().hex), "w") as fh:
+            fh.write(" ".join(row["id"] for row in batch))
