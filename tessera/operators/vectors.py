@@ -182,7 +182,7 @@ def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], kmax: in
 # -- approximate search (inverted file over k-means cells) --------------------------
 
 def fit_cells(records: DataFrame, vec_col: str = "embedding", cells: int = 16, seed: int = 7,
-              max_iter: int = 20):
+              max_iter: int = 8):
     """Cluster the collection's vectors into ``cells`` k-means cells (MLlib)."""
     vecs = records.select(array_to_vector(F.col(vec_col)).alias("features"))
     return KMeans(k=cells, seed=seed, maxIter=max_iter, featuresCol="features").fit(vecs)
