@@ -152,3 +152,15 @@ class _FileClient:
 
         with open(os.path.join(self.folder, _uuid.uuid4().hex), "w") as fh:
             fh.write(" ".join(row["id"] for row in batch))
+
+
+def test_missing_columns_raise_for_csv_and_parquet(spark):
+    df = spark.createDataFrame([(1, "a")], "id long, x string")
+    csv_path, pq_path = scratch_path(spark, "csv"), scratch_path(spark, "pq")
+    df.write.option("header", "true").csv(csv_path)
+    df.write.parquet(pq_path)
+    with pytest.raises(Exception):
+        read_files(spark, [csv_path], "csv", "id long, y string", {"header": "true"}).collect()
+    with pytest.raises(ValueError):
+        read_files(spark, [pq_path], "parquet", "id long, x string, y string")
+    same_multiset(read_files(spark, [csv_path], "csv", "id long, x string", {"header": "true"}), df)
