@@ -12,7 +12,7 @@ from tessera.functions.text import IT_TERMS, clean_text, extract_error_codes, re
 from tessera.operators import loads as L
 from tessera.operators.chunking import chunk_fixed, explode_chunks
 from tessera.session import scratch_path
-from tessera.sinks.collections import merge_into_collection, read_collection
+from tessera.sinks.collections import merge_into_collection, read_buckets_of, read_collection
 from tessera.sinks.commit import path_exists
 
 
@@ -97,8 +97,7 @@ def stream_document_changes(spark: SparkSession, source_folder: str, initial: Da
         applicable, rejected = L.split_changes(batch, keys)
         rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         delta = L.replace_state(None, applicable, keys, DOC_PAYLOAD, as_of=as_of)
-        touched = delta.select(*keys)
-        current = read_collection(spark, state_path).join(touched, keys, "left_semi")
+        current = read_buckets_of(spark, state_path, keys, delta.select(*keys))
         merged = L.merge_replace_states(current, delta, keys)
         merge_into_collection(merged, state_path, keys)
 
