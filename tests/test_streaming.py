@@ -45,3 +45,50 @@ def test_change_stream_equals_batch(spark, sf001):
     same_multiset(again, batch)
     rejected = spark.read.parquet(quarantine)
     assert rejected.where(F.col("operation").isin("INSERT", "UPDATE", "DELETE") & F.col("doc_id").isNotNull()).count() == 0
+
+
+def test_change_stream_over_several_files_with_restart(spark, sf001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    as_of = dt.datetime(2030, 1, 1)
+    changes = spark.read.parquet(f"{sf001}/doc_changes.parquet")
+    parts = changes.withColumn("_part", F.pmod(F.xxhash64("change_id"), F.lit(4))).cache()
+    folder = scratch_path(spark, "feed")
+    os.makedirs(folder)
+    docs = spark.read.parquet(f"{sf001}/corpus_docs.parquet")
+    docs.write.parquet(os.path.join(folder, "corpus_docs.parquet"))
+    names = ["doc_changes.parquet", "doc_changes-1.parquet", "doc_changes-2.parquet", "doc_changes-3.parquet"]
+
+    def land(i):
+        part = parts.where(F.col("_part") == i).drop("_part")
+        pq.write_table(part.toArrow(), os.path.join(folder, names[i]))
+
+    state, ckpt, quarantine = (scratch_path(spark, x) for x in ("state", "ckpt", "quarantine"))
+    land(0)
+    land(1)
+    jobs.stream_document_changes(spark, folder, docs, state, quarantine, ckpt, as_of)
+    land(2)
+    land(3)
+    streamed = jobs.stream_document_changes(spark, folder, docs, state, quarantine, ckpt, as_of)
+    target = docs.select("doc_id", *jobs.DOC_PAYLOAD)
+    batch = apply_document_changes(target, changes, "replace", as_of)
+    same_multiset(streamed, batch)
+
+
+def test_ticket_stream_dedups_across_batches_and_restarts(spark, sf001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    tickets = spark.read.parquet(f"{sf001}/helpdesk_tickets.parquet")
+    folder = scratch_path(spark, "tickets")
+    os.makedirs(folder)
+    # Every ticket lands in the first file and again, as a re-synced copy, in the second.
+    pq.write_table(tickets.toArrow(), os.path.join(folder, "helpdesk_tickets.parquet"))
+    sink, ckpt = scratch_path(spark, "sink"), scratch_path(spark, "ckpt")
+    jobs.stream_ticket_chunks(spark, folder, sink, ckpt)
+    pq.write_table(tickets.toArrow(), os.path.join(folder, "helpdesk_tickets-2.parquet"))
+    out = jobs.stream_ticket_chunks(spark, folder, sink, ckpt)
+    same_multiset(out, jobs.ticket_chunks(tickets.dropDuplicates(["ticket_id"])))
