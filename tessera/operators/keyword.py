@@ -23,17 +23,28 @@ def keyword_top_k(model: VocabularyModel, postings: DataFrame, queries: DataFram
                   key: str = "rec_id", query_id: str = "query_id", k_col: str = "k") -> DataFrame:
     """Per query the ``k`` records of highest cosine similarity, ties by record key.
 
-    Queries are weighted with the same fitted vocabulary. Pairs with no shared
-    term score nothing and are left out, as are queries or records whose vector is zero.
+    Queries are weighted with the same fitted vocabulary. Records and queries
+    whose vector is zero score nothing and are left out; every other record
+    scores, so when fewer than ``k`` records share a term with a query, records
+    of score 0 follow in key order. Those come from the first ``max k`` records
+    by key, a bounded list attached to each query as a literal array, so there is
+    no cross join.
     """
     qw = model.weights(queries, [query_id], tokens).withColumnRenamed("weight", "_qw")
     qn = qw.groupBy(query_id).agg(F.sqrt(F.sum(F.col("_qw") * F.col("_qw"))).alias("_qnorm"))
     dots = F.broadcast(qw).join(postings, "term") \
         .groupBy(query_id, key).agg(F.sum(F.col("_qw") * F.col("weight")).alias("_dot"))
-    scored = dots.join(record_norms(postings, key), key).join(F.broadcast(qn), query_id) \
+    norms = record_norms(postings, key)
+    scored = dots.join(norms, key).join(F.broadcast(qn), query_id) \
         .select(query_id, key, (F.col("_dot") / (F.col("_qnorm") * F.col("_rnorm"))).alias("score"))
-    scored = scored.where(F.col("score") > 0)
     ks = queries.select(query_id, F.col(k_col).alias("_k"))
     kmax = int(ks.agg(F.max("_k")).first()[0] or 0)
+    first_ids = [r[0] for r in norms.where(F.col("_rnorm") > 0).select(key).orderBy(key).limit(kmax).collect()]
+    if first_ids:
+        fill = qn.where(F.col("_qnorm") > 0).select(
+            query_id, F.explode(F.array(*[F.lit(i) for i in first_ids])).alias(key))
+        fill = fill.join(scored.select(query_id, key), [query_id, key], "left_anti") \
+            .select(query_id, key, F.lit(0.0).alias("score"))
+        scored = scored.unionByName(fill)
     ranked = top_k_per_group(scored, query_id, [F.desc("score"), F.col(key)], kmax, ks)
     return ranked.select(query_id, "rank", key, "score")

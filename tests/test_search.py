@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tessera.plans import search
 
@@ -33,7 +34,9 @@ def _tokens(text):
     return [t for t in text.lower().split() if t]
 
 
-def test_text_top_k_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_text_top_k_brute_force(spark, data_dir, folder):
+    sf001 = f"{data_dir}/{folder}"
     recs = {r.rec_id: r.document for r in search.latest_records(spark, sf001).collect()
             if r.document is not None}
     n = len(recs)
@@ -57,12 +60,12 @@ def test_text_top_k_brute_force(spark, sf001):
         for rid, rv in rvecs.items():
             rn = math.sqrt(sum(w * w for w in rv.values()))
             dot = sum(w * rv.get(t, 0.0) for t, w in qv.items())
-            if qn > 0 and rn > 0 and dot > 0:
+            if qn > 0 and rn > 0:
                 scored.append((-dot / (qn * rn), rid))
         want = sorted(scored)[: q.k]
         have = sorted(got.get(q.query_id, []))
         assert [rid for _, rid in want] == [rid for _, rid, _ in have]
-        assert all(math.isclose(-s, h[2], rel_tol=1e-9) for (s, _), h in zip(want, have))
+        assert all(math.isclose(-s, h[2], rel_tol=1e-9, abs_tol=1e-12) for (s, _), h in zip(want, have))
 
 
 def test_reduce_dimensions_against_numpy(spark, sf001):
