@@ -332,3 +332,16 @@ w AS (SELECT doc_id, body, length(body) AS n FROM d WHERE length(body) > 0)
 SELECT doc_id, k::INT AS chunk_id, substr(body, k * 1000 + 1, least(k * 1000 + 1000, n) - k * 1000) AS chunk_text,
        (k * 1000)::INT AS start_idx, least(k * 1000 + 1000, n)::INT AS end_idx
 FROM w, range(0, CASE WHEN n <= 1000 THEN 1 ELSE CAST(ceil((n - 1000) / 1000.0) AS BIGINT) + 1 END) t(k)"""
+
+TFIDF_NGRAMS_SQL = _DOCS + f""",
+toks AS (SELECT doc_id, list_filter(regexp_split_to_array(lower(body), '[ \\t\\n\\x0B\\f\\r]'),
+                                    lambda x: x <> '' AND x NOT IN ({_stop_list()})) AS t
+         FROM d WHERE body IS NOT NULL),
+terms AS (SELECT doc_id, unnest(list_concat(t, list_transform(range(1, len(t)),
+                                                              lambda i: t[i] || ' ' || t[i + 1]))) AS term
+          FROM toks),
+n AS (SELECT count(*) AS n_docs FROM d),
+df AS (SELECT term, count(DISTINCT doc_id) AS df FROM terms GROUP BY term),
+vocab AS (SELECT term, df FROM df, n WHERE df >= 5 AND df <= 0.95 * n.n_docs ORDER BY df DESC, term LIMIT 10000)
+SELECT doc_id, term, count(*) * ln((any_value(n.n_docs) + 1.0) / (any_value(df) + 1.0)) AS weight
+FROM terms JOIN vocab USING (term), n GROUP BY doc_id, term"""
