@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.tfidf import VocabularyModel
-from tessera.operators.vectors import top_k_per_group
+from tessera.operators.vectors import check_query_bound, top_k_per_group
 
 
 def record_norms(postings: DataFrame, key: str) -> DataFrame:
@@ -23,13 +23,15 @@ def keyword_top_k(model: VocabularyModel, postings: DataFrame, queries: DataFram
                   key: str = "rec_id", query_id: str = "query_id", k_col: str = "k") -> DataFrame:
     """Per query the ``k`` records of highest cosine similarity, ties by record key.
 
-    Queries are weighted with the same fitted vocabulary. Records and queries
+    Queries are weighted with the same fitted vocabulary; their weighted terms
+    (bounded by the checked query count) are broadcast to the postings join. Records and queries
     whose vector is zero score nothing and are left out; every other record
     scores, so when fewer than ``k`` records share a term with a query, records
     of score 0 follow in key order. Those come from the first ``max k`` records
     by key, a bounded list attached to each query as a literal array, so there is
     no cross join.
     """
+    check_query_bound(queries)
     qw = model.weights(queries, [query_id], tokens).withColumnRenamed("weight", "_qw")
     qn = qw.groupBy(query_id).agg(F.sqrt(F.sum(F.col("_qw") * F.col("_qw"))).alias("_qnorm"))
     dots = F.broadcast(qw).join(postings, "term") \

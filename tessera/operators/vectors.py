@@ -66,13 +66,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
 
 # -- exact search -------------------------------------------------------------------
 
-def _collect_queries(queries: DataFrame, id_col: str, vec_col: str, extra: Sequence[str]):
+def check_query_bound(queries: DataFrame) -> int:
+    """Count the queries and refuse more than can safely be broadcast."""
     n = queries.count()
     if n > MAX_BROADCAST_QUERIES:
         raise ValueError(f"{n} queries exceed the broadcast bound {MAX_BROADCAST_QUERIES}; "
                          "split the query table into batches")
-    rows = queries.select(id_col, vec_col, *extra).collect()
-    return rows
+    return n
+
+
+def _collect_queries(queries: DataFrame, id_col: str, vec_col: str, extra: Sequence[str]):
+    check_query_bound(queries)
+    return queries.select(id_col, vec_col, *extra).collect()
 
 
 def _scores(batch_vecs: np.ndarray, qmat: np.ndarray) -> np.ndarray:
@@ -191,7 +196,12 @@ def fit_cells(records: DataFrame, vec_col: str = "embedding", cells: int = 16, s
 def approx_nearest(records: DataFrame, queries: DataFrame, model, *, probes: int = 4,
                    k_col: str = "k", record_id: str = "rec_id", record_vec: str = "embedding",
                    query_id: str = "query_id", query_vec: str = "embedding") -> DataFrame:
-    """Approximate k nearest: search only the records in each query's ``probes`` nearest cells."""
+    """Approximate k nearest: search only the records in each query's ``probes`` nearest cells.
+
+    The query-to-cell table (queries x probes rows) is broadcast after the query
+    count is checked.
+    """
+    check_query_bound(queries)
     centers = [np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]
     cell_of = model.transform(records.withColumn("features", array_to_vector(F.col(record_vec)))) \
         .select(record_id, record_vec, F.col("prediction").cast("int").alias("_cell"))
