@@ -164,11 +164,6 @@ def _active_session():
     return SparkSession.getActiveSession()
 
 
-ADMIN = DomainJob(domain="admin")
-FINANCE = DomainJob(domain="finance", term_mapping=FINANCE_TERMS,
-                    extraction=("financial_metrics", extract_financial_metrics))
-
-
 def hr_job(term_mapping: Sequence[tuple[Sequence[str], str]] = ()) -> DomainJob:
     return DomainJob(domain="hr", term_mapping=term_mapping)
 
@@ -198,11 +193,14 @@ def hr_docs_job(spark, base_dir: str, term_mapping=()) -> DataFrame:
     return _run(hr_job(term_mapping), read_table(spark, base_dir, "corpus_docs"))
 
 
+def finance_job() -> DomainJob:
+    return DomainJob(domain="finance", term_mapping=FINANCE_TERMS,
+                     extraction=("financial_metrics", extract_financial_metrics))
+
+
 def finance_docs_job(spark, base_dir: str) -> DataFrame:
     """Finance documents: standardised finance terms and extracted amounts, then as admin."""
-    job = DomainJob(domain="finance", term_mapping=FINANCE_TERMS,
-                    extraction=("financial_metrics", extract_financial_metrics))
-    return _run(job, read_table(spark, base_dir, "corpus_docs"), ["financial_metrics"])
+    return _run(finance_job(), read_table(spark, base_dir, "corpus_docs"), ["financial_metrics"])
 
 
 def it_tickets_job_from(tickets: DataFrame) -> DataFrame:
