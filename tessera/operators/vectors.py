@@ -13,6 +13,7 @@ cluster id, an ordinary equi-join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -66,17 +67,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
 
 # -- exact search -------------------------------------------------------------------
 
-def check_query_bound(queries: DataFrame) -> int:
-    """Count the queries and refuse more than can safely be broadcast."""
-    n = queries.count()
-    if n > MAX_BROADCAST_QUERIES:
-        raise ValueError(f"{n} queries exceed the broadcast bound {MAX_BROADCAST_QUERIES}; "
-                         "split the query table into batches")
-    return n
+def fits_broadcast(queries: DataFrame, per_query: int = 1) -> bool:
+    """Whether the query table (times ``per_query`` rows each) is small enough to broadcast."""
+    return queries.count() * per_query <= MAX_BROADCAST_QUERIES
+
+
+def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
 
 
 def _collect_queries(queries: DataFrame, id_col: str, vec_col: str, extra: Sequence[str]):
-    check_query_bound(queries)
     return queries.select(id_col, vec_col, *extra).collect()
 
 
@@ -102,13 +102,24 @@ def nearest(records: DataFrame, queries: DataFrame, *, k_col: str | None = "k",
             query_filter: str | None = None, radius_col: str | None = None) -> DataFrame:
     """Nearest records per query by Euclidean distance, exactly.
 
-    Without ``radius_col``: each query's ``k`` (or its ``k_col``) records of
+    Query sets above ``MAX_BROADCAST_QUERIES`` are processed in hash-split
+    batches that each fit the bound. Without ``radius_col``: each query's ``k``
+    (or its ``k_col``) records of
     smallest distance, ties by record id, ranked from 1. With ``radius_col``:
     every record strictly within the query's radius (queries with a null radius
     match nothing). With ``query_filter``/``record_filter`` a query with a non-null
     filter value only sees records whose filter column equals it exactly.
     """
     spark = records.sparkSession
+    n_queries = queries.count()
+    if n_queries > MAX_BROADCAST_QUERIES:
+        groups = -(-n_queries // MAX_BROADCAST_QUERIES)
+        batch = F.pmod(F.xxhash64(F.col(query_id)), F.lit(groups))
+        parts = [nearest(records, queries.where(batch == g), k_col=k_col, k=k, record_id=record_id,
+                         record_vec=record_vec, query_id=query_id, query_vec=query_vec, dim=dim,
+                         record_filter=record_filter, query_filter=query_filter, radius_col=radius_col)
+                 for g in range(groups)]
+        return reduce(DataFrame.unionByName, parts)
     extra = [c for c in (k_col, query_filter, radius_col) if c]
     qrows = _collect_queries(queries, query_id, query_vec, extra)
     qids = np.array([r[query_id] for r in qrows], dtype=np.int64)
@@ -171,7 +182,7 @@ def nearest(records: DataFrame, queries: DataFrame, *, k_col: str | None = "k",
 
 
 def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], kmax: int,
-                    ks: DataFrame) -> DataFrame:
+                    ks: DataFrame, broadcast_ks: bool = True) -> DataFrame:
     """Rows ranked 1.. within ``group`` by ``order``, keeping each group's own ``_k`` from ``ks``.
 
     The literal bound ``kmax`` lets Spark cut each group to its best rows inside
@@ -181,7 +192,7 @@ def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], kmax: in
     """
     w = Window.partitionBy(group).orderBy(*order)
     ranked = df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(kmax))
-    return ranked.join(F.broadcast(ks), group).where(F.col("rank") <= F.col("_k"))
+    return ranked.join(maybe_broadcast(ks, broadcast_ks), group).where(F.col("rank") <= F.col("_k"))
 
 
 # -- approximate search (inverted file over k-means cells) --------------------------
@@ -198,10 +209,10 @@ def approx_nearest(records: DataFrame, queries: DataFrame, model, *, probes: int
                    query_id: str = "query_id", query_vec: str = "embedding") -> DataFrame:
     """Approximate k nearest: search only the records in each query's ``probes`` nearest cells.
 
-    The query-to-cell table (queries x probes rows) is broadcast after the query
-    count is checked.
+    The query-to-cell table (queries x probes rows) is broadcast when its size
+    is within the bound, and shuffle-joined otherwise.
     """
-    check_query_bound(queries)
+    small = fits_broadcast(queries, probes)
     centers = [np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]
     cell_of = model.transform(records.withColumn("features", array_to_vector(F.col(record_vec)))) \
         .select(record_id, record_vec, F.col("prediction").cast("int").alias("_cell"))
@@ -212,14 +223,14 @@ def approx_nearest(records: DataFrame, queries: DataFrame, model, *, probes: int
     q_cells = queries.select(query_id, F.col(k_col).alias("_k"), query_vec,
                              F.explode(F.slice(F.array_sort(qd), 1, probes)).alias("_c")) \
         .select(query_id, "_k", F.col(query_vec).alias("_qv"), F.col("_c.cell").alias("_cell"))
-    pairs = cell_of.join(F.broadcast(q_cells), "_cell")
+    pairs = cell_of.join(maybe_broadcast(q_cells, small), "_cell")
     dist = F.sqrt(F.aggregate(
         F.zip_with(F.col(record_vec).cast("array<double>"), F.col("_qv").cast("array<double>"),
                    lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
     scored = pairs.select(query_id, record_id, dist.alias("distance"))
     ks = queries.select(query_id, F.col(k_col).alias("_k"))
     kmax = int(ks.agg(F.max("_k")).first()[0] or 0)
-    return top_k_per_group(scored, query_id, [F.col("distance"), F.col(record_id)], kmax, ks) \
+    return top_k_per_group(scored, query_id, [F.col("distance"), F.col(record_id)], kmax, ks, small) \
         .select(query_id, "rank", record_id, "distance")
 
 

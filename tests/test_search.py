@@ -87,3 +87,13 @@ def test_reduce_dimensions_against_numpy(spark, sf001):
 def test_exact_search_is_not_a_cross_join(spark, sf001):
     plan = search.vector_top_k(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_large_query_sets_take_the_batched_path(spark, sf001, monkeypatch):
+    from tessera.operators import vectors
+
+    broadcast = sorted(map(tuple, search.vector_top_k(spark, sf001).collect()))
+    monkeypatch.setattr(vectors, "MAX_BROADCAST_QUERIES", 10)
+    batched = sorted(map(tuple, search.vector_top_k(spark, sf001).collect()))
+    assert batched == broadcast
+    assert search.text_top_k(spark, sf001).count() > 0
