@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, near_duplicates, quality_rules, sharding
+from tessera.llm import decontamination, mixing, near_duplicates, quality_rules, secrets, sharding
 from tessera.session import checkpointed, read_table, scratch_path
 
 SHARDS = 24
@@ -47,3 +47,19 @@ def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents with their text measures and whether the quality rules keep them."""
     return quality_rules.rule_verdicts(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with the places of passwords, keys and long hexadecimal strings in their text."""
+    found = secrets.find_secrets(read_table(spark, base_dir, "documents"))
+    kinds = [r.kind for r in secrets.BASE_RULES]
+    found = found.withColumn("kinds", F.transform("spans", lambda s: s["kind"]))
+    counts = {f"n_{k}": (F.size("kinds") - F.size(F.array_remove("kinds", k))).cast("long") for k in kinds}
+    base = secrets.spans_text(F.filter("spans", lambda s: s["kind"].isin(kinds)))
+    return found.withColumns({**counts, "base_sha256": F.sha2(base, 256), "spans": secrets.spans_text(F.col("spans"))}).select(
+        "doc_id", *counts, "base_sha256", "spans")
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the place of it."""
+    return decontamination.find_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from tessera.functions.patterns import let
 
 
+_SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
+
+
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret. ``literals``: every match holds all parts of one of these alternatives, in any case."""
@@ -37,8 +40,8 @@ class Rule:
 BASE_RULES = (
     Rule("assign", "(?i:(password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
          (("password",), ("passwd",), ("secret",), ("token",), ("api", "key")), 8, 2),
-    Rule("access", "AKIA[A-Z0-9]+", (("AKIA",),), 16),
-    Rule("hex", "[0-9a-f]+", (), 32),
+    Rule("access", "AKIA[A-Z0-9]{12,}", (("AKIA",),)),
+    Rule("hex", "[0-9a-f]{32,}"),
 )
 MORE_RULES = (
     Rule("private_key", "-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", (("-----BEGIN ", "PRIVATE KEY-----"),)),
@@ -58,8 +61,51 @@ def trigram_index(docs: DataFrame, rules: tuple[Rule, ...], id_col: str = "id",
 
 def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """``(id, kinds)``: the rules whose trigram query a document meets, from the index alone."""
-    terms = [(r.kind, f"{r.kind}:{k}", t, len(parts)) for r in rules for k, parts in enumerate(r.trigram_query()) for t in parts]
-    asked = index.sparkSession.createDataFrame(terms, "kind string, part string, trigram string, needed int")
+    terms = [F.struct(F.lit(r.kind).alias("kind"), F.lit(f"{r.kind}:{k}").alias("part"), F.lit(t).alias("trigram"), F.lit(len(parts)).alias("needed"))
+             for r in rules for k, parts in enumerate(r.trigram_query()) for t in parts]
+    asked = index.sparkSession.range(1).select(F.inline(F.array(*terms)))
     met = index.join(F.broadcast(asked), "trigram").groupBy("id", "part").agg(
         F.first("kind").alias("kind"), F.count_distinct("trigram").alias("n"), F.first("needed").alias("needed"))
     return met.where("n = needed").groupBy("id").agg(F.collect_set("kind").alias("kinds"))
+
+
+def _spans(text: Column, rule: Rule, order: int) -> Column:
+    """``(start, order, end, kind)`` of a rule's matches, leftmost first, in code points.
+
+    Spark returns matches without their places; those follow from the lengths of the matches and
+    of the text between them.
+    """
+    pattern = F.lit(rule.pattern)
+    pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("secret"))
+
+    def step(a: Column, piece: Column) -> Column:
+        start = a["at"] + F.length(piece["gap"])
+        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
+        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        kept = F.when(F.length(piece["secret"]) >= rule.least, F.array_append(a["spans"], span)).otherwise(a["spans"])
+        return F.struct(end.alias("at"), kept.alias("spans"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    return F.when(text.rlike(rule.pattern), F.aggregate(pieces, start, step, lambda a: a["spans"])).otherwise(F.array().cast(_SPANS))
+
+
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id and ``spans``, an array of ``(start, order, end, kind)``.
+
+    Spans come by start, then in the order of ``rules``; spans of different rules may overlap.
+    Offsets are code points, the end exclusive. A null text has no spans. Rows with a repeated or
+    null id keep one row each; other columns are ignored.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    met = candidates(trigram_index(texts, rules, "id", "text"), rules).withColumnRenamed("id", "of")
+    # A null id is in no index entry that could be found again, so all rules run on its text.
+    texts = texts.join(met, F.col("id") == F.col("of"), "left")
+    found = [F.when(F.col("id").isNull() | F.array_contains("kinds", r.kind), _spans(F.col("text"), r, k)) if r.trigram_query() else _spans(F.col("text"), r, k)
+             for k, r in enumerate(rules)]
+    return texts.select(F.col("id").alias(id_col), F.sort_array(F.concat(*(F.coalesce(f, F.array().cast(_SPANS)) for f in found))).alias("spans"))
+
+
+def spans_text(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
