@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, mixing, near_duplicates, quality_rules, secrets, sharding
+from tessera.llm import boilerplate, decontamination, importance, mixing, near_duplicates, quality_rules, secrets, sharding
 from tessera.session import checkpointed, read_table, scratch_path
 
 SHARDS = 24
@@ -63,3 +63,13 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the place of it."""
     return decontamination.find_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def importance_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents drawn by how much they resemble those labelled good."""
+    return importance.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def texts_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without the lines that five sources or more share."""
+    return boilerplate.remove_boilerplate(read_table(spark, base_dir, "documents"))
