@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import boilerplate, decontamination, importance, mixing, near_duplicates, quality_rules, secrets, sharding
+from tessera.llm import boilerplate, decontamination, importance, mixing, near_duplicates, quality_rules, repeated_passages, secrets, sharding
 from tessera.session import checkpointed, read_table, scratch_path
 
 SHARDS = 24
@@ -73,3 +73,11 @@ def importance_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 def texts_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the lines that five sources or more share."""
     return boilerplate.remove_boilerplate(read_table(spark, base_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with how much of each is removed as repeated passages, and a digest of the rest."""
+    cut = repeated_passages.remove_repeats(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("text", 256).alias("kept_sha256"))

@@ -57,6 +57,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def byte_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, plain: bool = True) -> np.ndarray:
+    """Hashes of stretches of ``data``; equal bytes have equal hashes wherever they lie."""
+    powers, inverse = _powers(1 << max(20, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(((data.astype(np.uint64) if plain else _LOWER[data]) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * inverse[begins])
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, row offsets into them) for runs of whole rows of a binary column."""
     if column.null_count:
@@ -92,10 +100,7 @@ def tokenize(column: pa.Array, classes: np.ndarray = WORDS) -> Iterator[Tokens]:
         begins, ends = edges[:-1], edges[1:]
         keep = kinds[begins] > 0
         begins, ends = begins[keep], ends[keep]
-        powers, inverse = _powers(1 << max(20, int(n).bit_length()))
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((_LOWER[data] + np.uint64(1)) * powers[:n], out=sums[1:])
-        hashes = mix((sums[ends] - sums[begins]) * inverse[begins])
+        hashes = byte_hashes(data, begins, ends, plain=False)
         yield Tokens(first, hashes, np.searchsorted(begins, offsets), data, begins, ends)
 
 
