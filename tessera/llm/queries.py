@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import boilerplate, decontamination, importance, mixing, near_duplicates, quality_rules, repeated_passages, secrets, sharding
+from tessera.llm import boilerplate, class_model, decontamination, importance, mixing, near_duplicates, quality_rules, repeated_passages, secrets, sharding
 from tessera.session import checkpointed, read_table, scratch_path
 
 SHARDS = 24
@@ -81,3 +81,8 @@ def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with their probability under a class-based language model of most of them."""
+    return class_model.score_documents(read_table(spark, base_dir, "documents"))
