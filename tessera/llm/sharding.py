@@ -65,7 +65,7 @@ def read_map(spark: SparkSession, path: str) -> DataFrame:
 
 def place(records: DataFrame, slot_map: DataFrame, slot: str = "slot") -> DataFrame:
     """``records`` with the ``shard`` of their slot. The map is small, so the records don't move."""
-    return records.join(F.broadcast(slot_map.select(F.col("slot").alias(slot), "shard")), slot, "left")
+    return records.join(F.broadcast(slot_map.select(F.col("slot").alias(slot), "shard")), slot, "left").select(*records.columns, "shard")
 
 
 def positions(records: DataFrame, slot_map: DataFrame, order: list[str], slot: str = "slot") -> DataFrame:
