@@ -28,6 +28,7 @@ from tessera.session import checkpointed
 COMMON_SHINGLES = 1 << 18
 _COUNTED_AT_ONCE = 1 << 21
 _COMPARED_AT_ONCE = 256
+_PAIRS_AT_ONCE = 1 << 20
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -45,7 +46,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     sets = checkpointed(_sets(texts, shingle_words))
-    groups = checkpointed(_groups(texts, shingle_words, percent))
+    groups = checkpointed(_with_hubs(checkpointed(_groups(texts, shingle_words, percent))))
 
     chosen = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("id", "text_hash")).alias("doc"))
     chosen = chosen.join(groups.select("set_id").distinct(), "set_id", "left_semi")
@@ -135,7 +136,7 @@ def _common_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray,
 
 
 def _groups(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``(token, set_id, size, hub)`` of sets that share one of their first tokens; the hub is one of them.
+    """``(token, set_id, size)`` of sets that share one of their first tokens with another.
 
     A set of n tokens shares at least ``percent`` hundredths of them with a similar one, so
     two similar sets meet in the tokens that come first once that many less one are set aside.
@@ -170,8 +171,19 @@ def _groups(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
     group = Window.partitionBy("token")
     found = texts.select("text").mapInArrow(run, "token long, set_id long, size int")
-    found = found.withColumns({"hub": F.min(F.struct("set_id", "size")).over(group), "last": F.max("set_id").over(group)})
-    return found.where("hub.set_id < last").drop("last")
+    found = found.withColumns({"low": F.min("set_id").over(group), "high": F.max("set_id").over(group)})
+    return found.where("low < high").drop("low", "high")
+
+
+def _with_hubs(groups: DataFrame) -> DataFrame:
+    """``groups`` with the ``hub`` of each: the set that shares most of its first tokens with others.
+
+    Near copies differ less from their common source than from each other, and the source is in
+    more groups than any of them. Compared with it first, most of them connect at once.
+    """
+    shared = groups.groupBy("set_id").agg(F.count_distinct("token").alias("shared"))
+    hub = F.max(F.struct("shared", "set_id", "size")).over(Window.partitionBy("token"))
+    return groups.join(shared, "set_id").withColumn("hub", hub).drop("shared")
 
 
 def _verified(pairs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -223,11 +235,15 @@ def _unconnected_pairs(groups: DataFrame, known: DataFrame, signatures: DataFram
     def pairs_of(table: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids, sizes, groups = (table[c].to_numpy() for c in ("set_id", "size", "component"))
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(table), -1)
+        held: list[np.ndarray] = []
         for begin, end in zip(edges[:-1], edges[1:], strict=True):
             part = slice(begin, end)
             for i, j in similar_pairs(sizes[part], bits[part], groups[part], percent):
-                a, b = ids[part][i], ids[part][j]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                held.append(np.sort(np.stack([ids[part][i], ids[part][j]], axis=1), axis=1))
+            if held and (end == edges[-1] or sum(map(len, held)) > _PAIRS_AT_ONCE):
+                a, b = np.unique(np.concatenate(held), axis=0).T  # the same sets meet in many groups
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                held.clear()
 
     group = Window.partitionBy("token")
     found = groups.drop("hub").join(known.toDF("set_id", "component"), "set_id", "left")
