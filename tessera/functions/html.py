@@ -39,9 +39,12 @@ class _PageParser(HTMLParser):
         self.stack: list[tuple[str, int | None]] = []
         self.elements: list[tuple[str, list[str]]] = []
         self.skip_depth = 0
+        self.in_text = False
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         if tag in VOID_ELEMENTS:
+            self.handle_startendtag(tag, attrs)
             return
         if tag in SKIPPED_ELEMENTS:
             self.skip_depth += 1
@@ -52,9 +55,17 @@ class _PageParser(HTMLParser):
         self.stack.append((tag, index))
 
     def handle_startendtag(self, tag, attrs):
-        return
+        self.in_text = False
+        if tag in self.targets:
+            self.elements.append((tag, []))
+
+    def handle_comment(self, data):
+        self.in_text = False
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for depth in range(len(self.stack) - 1, -1, -1):
             if self.stack[depth][0] == tag:
                 for name, _ in self.stack[depth:]:
@@ -66,10 +77,14 @@ class _PageParser(HTMLParser):
     def handle_data(self, data):
         if self.skip_depth:
             return
-        self.nodes.append(data)
-        for _, index in self.stack:
-            if index is not None:
-                self.elements[index][1].append(data)
+        # A stray "<" makes the parser report one text node in several pieces.
+        holders = [self.nodes, *(self.elements[index][1] for _, index in self.stack if index is not None)]
+        for nodes in holders:
+            if self.in_text:
+                nodes[-1] += data
+            else:
+                nodes.append(data)
+        self.in_text = True
 
 
 def _parse(page: str, targets=()) -> _PageParser | None:

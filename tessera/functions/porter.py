@@ -1,8 +1,8 @@
 """The Porter (1980) suffix-stripping stemmer, for one lowercase token.
 
 Vowels are a, e, i, o, u, and y after a consonant; every other character,
-punctuation included, counts as a consonant. Tokens of one or two characters
-are left as they are.
+punctuation included, counts as a consonant. The rules hold for words of any
+length, so "is" becomes "i".
 """
 
 from __future__ import annotations
@@ -32,20 +32,19 @@ STEP4 = (
 )
 
 
-def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+def _consonants(word: str) -> list[bool]:
+    """Whether each letter is a consonant; a y is one unless a consonant comes before it."""
+    out: list[bool] = []
+    for ch in word:
+        out.append(not (out and out[-1]) if ch == "y" else ch not in VOWELS)
+    return out
 
 
 def _measure(stem: str) -> int:
     """Number of vowel-consonant sequences VC in [C](VC)^m[V]."""
     m, prev_vowel = 0, False
-    for i in range(len(stem)):
-        vowel = not _is_consonant(stem, i)
+    for consonant in _consonants(stem):
+        vowel = not consonant
         if prev_vowel and not vowel:
             m += 1
         prev_vowel = vowel
@@ -53,19 +52,17 @@ def _measure(stem: str) -> int:
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(word: str) -> bool:
-    return len(word) >= 2 and word[-1] == word[-2] and _is_consonant(word, len(word) - 1)
+    return len(word) >= 2 and word[-1] == word[-2] and _consonants(word)[-1]
 
 
 def _cvc(word: str) -> bool:
     if len(word) < 3:
         return False
-    n = len(word)
-    return (_is_consonant(word, n - 3) and not _is_consonant(word, n - 2)
-            and _is_consonant(word, n - 1) and word[-1] not in "wxy")
+    return _consonants(word)[-3:] == [True, False, True] and word[-1] not in "wxy"
 
 
 def _step1ab(w: str) -> str:
@@ -132,8 +129,6 @@ def _step5(w: str) -> str:
 
 def stem(word: str) -> str:
     """Porter stem of ``word`` (expected lowercase)."""
-    if len(word) <= 2:
-        return word
     w = _step1ab(word)
     w = _step1c(w)
     w = _rewrite(w, STEP2, 0)

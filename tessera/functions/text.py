@@ -144,7 +144,7 @@ def tokenize(c) -> Column:
 
     Null or empty text gives null; whitespace-only text gives an empty array.
     """
-    pattern = rf"(?:[{WORD}]\p{{M}}*)+|[^{WS}]"
+    pattern = rf"[{WORD}][{WORD}\p{{M}}]*|[^{WS}]"
     text = _col(c)
     return _null_if_empty(text, F.regexp_extract_all(text, F.lit(pattern), 0))
 

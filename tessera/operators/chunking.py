@@ -31,21 +31,37 @@ def _empty(type_: str = CHUNK_TYPE) -> Column:
     return F.array().cast(type_)
 
 
-def _slice(text: Column, start: Column, end: Column) -> Column:
-    return F.substring(text, start + 1, end - start)
+_BLOCK = 4096
+
+
+def _pieces(text: Column, size: int) -> Column:
+    """The text cut into pieces of ``size`` characters, the last one shorter."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+
+
+def _slice(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters ``[start, end)`` of a text cut into blocks of ``_BLOCK`` characters.
+
+    Finding a character means counting from the start of a string, so a slice of the whole text
+    would cost more the further back it lies.
+    """
+    first = F.floor(start / _BLOCK).cast("int")
+    last = F.floor((F.greatest(end, start + 1) - 1) / _BLOCK).cast("int")
+    near = F.when(first == last, blocks[first]).otherwise(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""))
+    return F.substring(near, (start - first * _BLOCK + 1).cast("int"), (end - start).cast("int"))
 
 
 def _spans_to_chunks(text: Column, spans: Column) -> Column:
     """Number ``array<struct<start,end>>`` spans and attach their text."""
-    return F.transform(
+    return let(_pieces(text, _BLOCK), lambda blocks: F.transform(
         spans,
         lambda s, i: F.struct(
             i.cast("int").alias("chunk_id"),
-            _slice(text, s["start"], s["end"]).alias("chunk_text"),
+            _slice(blocks, s["start"], s["end"]).alias("chunk_text"),
             s["start"].cast("int").alias("start_idx"),
             s["end"].cast("int").alias("end_idx"),
         ),
-    )
+    ))
 
 
 def _ceil_div(a: Column, b: int) -> Column:
@@ -74,12 +90,12 @@ def window_spans(text, size: int = 1000, overlap: int = 0, keep_tail: bool = Fal
         count = _ceil_div(n, step)
     else:
         count = F.when(n <= size, F.lit(1)).otherwise(_ceil_div(n - size, step) + 1)
-    spans = F.transform(
+    spans = let(n, lambda n: F.transform(
         F.sequence(F.lit(0), count - 1),
         lambda k: F.struct(
             (k * step).alias("start"), F.least(k * step + size, n).alias("end")
         ),
-    )
+    ))
     return F.when(n > 0, spans).otherwise(_empty("array<struct<start:int,end:int>>"))
 
 
@@ -116,25 +132,26 @@ def chunk_word_aligned(text, size: int = 1000, overlap: int = 200, align: str =
     step = size - overlap
 
     if align == "trim":
-        def adjust(s, k, last):
+        def adjust(text, s, k, last):
             first = F.instr(_slice(text, s["start"], s["end"]), " ") - 1
             start = F.when((k > 0) & (first > 0), s["start"] + first + 1).otherwise(s["start"])
             q = _last_space(_slice(text, start, s["end"]))
             end = F.when((k < last) & (q > 0), start + q).otherwise(s["end"])
             return F.struct(start.alias("start"), end.alias("end"))
     else:
-        def snap(cut):
+        def snap(text, cut):
             lo = F.greatest(cut - step, F.lit(0))
             q = _last_space(_slice(text, lo, cut))
             return F.when(q >= 0, lo + q + 1).otherwise(cut)
 
-        def adjust(s, k, last):
-            start = F.when(k > 0, snap(s["start"])).otherwise(s["start"])
-            end = F.when(k < last, snap(s["end"])).otherwise(s["end"])
+        def adjust(text, s, k, last):
+            start = F.when(k > 0, snap(text, s["start"])).otherwise(s["start"])
+            end = F.when(k < last, snap(text, s["end"])).otherwise(s["end"])
             return F.struct(start.alias("start"), end.alias("end"))
 
-    aligned = let(window_spans(text, size, overlap),
-                  lambda sp: F.transform(sp, lambda s, k: adjust(s, k, F.size(sp) - 1)))
+    aligned = let(_pieces(text, _BLOCK), lambda blocks: let(
+        window_spans(text, size, overlap),
+        lambda sp: F.transform(sp, lambda s, k: adjust(blocks, s, k, F.size(sp) - 1))))
     return _spans_to_chunks(text, aligned)
 
 
@@ -143,12 +160,7 @@ def chunk_array(text, size: int = 100) -> Column:
     if size <= 0:
         raise ValueError("chunk size must be positive")
     text = _col(text)
-    n = F.char_length(text)
-    pieces = F.transform(
-        F.sequence(F.lit(0), _ceil_div(n, size) - 1),
-        lambda i: F.substring(text, i * size + 1, size),
-    )
-    return F.when(n > 0, pieces).when(n == 0, F.array().cast("array<string>"))
+    return _pieces(text, size)
 
 
 def chunk_word_count(text, words: int = 200) -> Column:
@@ -204,7 +216,8 @@ def _split_chunks(text: Column, separator: str) -> Column:
         F.regexp_extract_all(text, F.lit(separator), 0), lambda g: F.char_length(g)
     )
     spans = _prefix_spans(F.transform(pieces, lambda p: F.char_length(p)), gaps)
-    kept = F.filter(spans, lambda s: _slice(text, s["start"], s["end"]).rlike(f"[^{WS}]"))
+    kept = let(_pieces(text, _BLOCK), lambda blocks: F.filter(
+        spans, lambda s: _slice(blocks, s["start"], s["end"]).rlike(f"[^{WS}]")))
     return F.when(F.char_length(text) > 0, _spans_to_chunks(text, kept)).otherwise(_empty())
 
 
@@ -305,16 +318,16 @@ def chunk_multiscale(text, sizes: Sequence[int] = (1024, 512, 256)) -> Column:
         parts.append(F.when(visited, tiles).otherwise(F.array().cast(f"array<{item}>")))
         visited = visited & (n > size)
     spans = F.concat(*parts)
-    return F.transform(
+    return let(_pieces(text, _BLOCK), lambda blocks: F.transform(
         spans,
         lambda s, i: F.struct(
             i.cast("int").alias("chunk_id"),
-            _slice(text, s["start"], s["end"]).alias("chunk_text"),
+            _slice(blocks, s["start"], s["end"]).alias("chunk_text"),
             s["start"].alias("start_idx"),
             s["end"].alias("end_idx"),
             s["chunk_size"].alias("chunk_size"),
         ),
-    )
+    ))
 
 
 def chunk_length_between(lo: int = 1, hi: int = 1500) -> Callable[[Column], Column]:

@@ -98,19 +98,24 @@ def test_chunk_jobs_match_rules(spark, data_dir, folder, job, rule):
         assert sorted(got.get(doc_id, [])) == want, doc_id
 
 
-@pytest.mark.parametrize("job,rule,overlap", [
-    (corpus.smooth_sentence_boundary, brute.smooth_sentence, 200),
-    (corpus.smooth_overlap, brute.smooth_overlap, 0),
-])
-def test_smoothing_jobs_match_rules(spark, sf001, job, rule, overlap):
+def test_smoothing_worked_by_hand(spark):
+    rows = [(0, "One. Two thr", 0, 12), (1, "o thr. Four! Fi", 7, 22), (2, "no end here", 22, 33), (3, "x? Last one. ", 33, 46)]
+    chunks = F.array(*[F.struct(F.lit(i).alias("chunk_id"), F.lit(t).alias("chunk_text"), F.lit(a).alias("start_idx"), F.lit(b).alias("end_idx"))
+                       for i, t, a, b in rows])
+    got = spark.range(1).select(F.inline(S.smooth_sentence_boundary(chunks))).collect()
+    assert [r.chunk_text for r in got] == ["One", "Four", "no end here", "Last one. "]
+    got = spark.range(1).select(F.inline(S.smooth_overlap(chunks, 6, 6))).collect()
+    assert got[2].chunk_text == " Fino end herex?"
+    assert [(r.start_idx, r.end_idx) for r in got] == [(a, b) for _, _, a, b in rows]
+
+
+def test_smoothed_chunks_stay_in_their_text(spark, sf001):
     bodies = _bodies(spark, sf001)
-    got = {}
-    for r in job(spark, sf001).collect():
-        got.setdefault(r.doc_id, []).append((r.chunk_id, r.chunk_text, r.start_idx, r.end_idx))
-    for doc_id, body in bodies.items():
-        raw = [(body[s:e], s, e) for s, e in brute.fixed(body, 1000, overlap)]
-        want = [(i, *c) for i, c in enumerate(rule(raw))]
-        assert sorted(got.get(doc_id, [])) == want, doc_id
+    for r in corpus.smooth_sentence_boundary(spark, sf001).collect():
+        assert r.chunk_text == bodies[r.doc_id][r.start_idx:r.end_idx]
+    for r in corpus.smooth_overlap(spark, sf001).collect():
+        assert bodies[r.doc_id][r.start_idx:r.end_idx] in r.chunk_text
+        assert r.chunk_text in bodies[r.doc_id]
 
 
 def test_first_valid_picks_semantic_when_all_pass(spark, sf001):

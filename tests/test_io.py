@@ -125,6 +125,40 @@ def test_collection_merge_rewrites_by_key(spark):
     assert rows[3] == "new" and rows[99] == "added" and 4 not in rows and len(rows) == 50
 
 
+def test_emptied_buckets_stay_empty(spark):
+    path = scratch_path(spark, "coll")
+    base = spark.createDataFrame([(i, f"v{i}") for i in range(6)], "k long, v string")
+    merge_into_collection(base, path, ["k"], buckets=64)
+    gone = merge_into_collection(base.where("false"), path, ["k"], deleted_keys=base.where("k < 3"), buckets=64)
+    assert sorted(r.k for r in gone.collect()) == [3, 4, 5]
+    assert merge_into_collection(base.where("false"), path, ["k"], deleted_keys=base, buckets=64).count() == 0
+    assert [r.v for r in merge_into_collection(base.where("k = 1"), path, ["k"], buckets=64).collect()] == ["v1"]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+def test_articles_read_back_exactly(spark, sf001, file_format):
+    from pyspark.sql import functions as F
+
+    from tessera.plans import io
+
+    arts = spark.read.parquet(f"{sf001}/kb_articles.parquet")
+    if file_format == "csv":
+        arts = arts.withColumn("article", F.to_json("article"))
+    same_multiset(io.write_files(spark, sf001, file_format), arts)
+
+
+def test_save_modes(spark):
+    from tessera.sinks.files import write_files
+
+    one, two = spark.range(1), spark.range(2)
+    target = scratch_path(spark, "modes")
+    for mode, rows in (("error", 1), ("append", 3), ("ignore", 3), ("overwrite", 2)):
+        write_files(one if mode == "error" else two, target, "parquet", mode)
+        assert spark.read.parquet(target).count() == rows
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_files(one, target, "parquet", "error")
+
+
 def test_records_sent_per_partition_to_a_client(spark):
     from tessera.functions.shipping import ship_by_value
     from tessera.sinks.vectors import send_partitions

@@ -97,3 +97,19 @@ def test_lower_trim_and_filters(spark):
         "id string, article struct<stats:struct<views:bigint>>")
     kept = filter_collection(nested, {"article.stats.views": 5}).collect()
     assert [r.id for r in kept] == ["1"]
+
+
+def test_stray_angle_bracket_and_empty_elements():
+    from tessera.functions.html import page_tag_text, page_text
+
+    assert page_text("<p>if x<5 then</p><b>y</b>") == "if x<5 then y"
+    assert page_tag_text("<li>a</li><li/><li>b</li>", ["li"]) == "a  b"
+
+
+def test_very_long_word(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.text import tokenize
+
+    word = spark.range(1).select(F.repeat(F.lit("ab"), 500_000).alias("t"))
+    assert word.select(F.size(tokenize("t"))).first()[0] == 1
