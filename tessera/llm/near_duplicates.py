@@ -2,8 +2,9 @@
 
 The join is exact. Two sets that are similar enough share one of the first few tokens
 of each, in any fixed order of all tokens. The sets that share such a token form a
-group, and a signature tree finds the pairs of a group that can be similar. What the
-tree leaves over is compared shingle by shingle.
+group, and a signature tree finds the pairs of a group that can be similar. Longer
+bitmaps, which grow with the set, rule out most of what the tree leaves over, and the
+rest is compared shingle by shingle.
 
 Copies never multiply the work: documents with equal sets are one set from the start,
 and a group's sets are first compared with one of their number, so that the tree only
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.signature_tree import bitmaps, similar_pairs
+from tessera.llm.signature_tree import bitmaps, can_be_similar, long_bitmap, similar_pairs
+from tessera.llm.storage import stored
 from tessera.llm.tokens import mix, shingle_sets
 from tessera.session import checkpointed
 
@@ -45,26 +47,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    sets = checkpointed(_sets(texts, shingle_words))
+    sets = stored(_sets(texts, shingle_words), "shingle-sets")
     groups = checkpointed(_with_hubs(checkpointed(_groups(texts, shingle_words, percent))))
-
-    chosen = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("id", "text_hash")).alias("doc"))
-    chosen = chosen.join(groups.select("set_id").distinct(), "set_id", "left_semi")
-    chosen = chosen.select("set_id", F.col("doc.id").alias("of"), F.col("doc.text_hash").alias("of_hash"))
-    members = texts.join(chosen, F.col("id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("of_hash")))
-    members = checkpointed(members.select("set_id", "text"))
+    members = sets.join(groups.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
+    members = stored(members, "grouped-sets")
 
     near_hub = _size_fits("size", "hub.size", percent) & (F.col("set_id") != F.col("hub.set_id"))
     first = groups.where(near_hub).select(*_ordered("set_id", "hub.set_id")).distinct()
-    links = checkpointed(_verified(first, members, shingle_words, percent))
+    links = checkpointed(_verified(_possible(first, members, percent), members, texts, shingle_words, percent))
     known = connected_components(links)
 
-    signatures = sets.select("set_id", "bits").where("bits IS NOT NULL").dropDuplicates(["set_id"])
-    rest = _unconnected_pairs(groups, known, signatures, percent)
-    more = checkpointed(_verified(rest, members, shingle_words, percent))
+    rest = _possible(_unconnected_pairs(groups, known, members.select("set_id", "bits"), percent), members, percent)
+    more = checkpointed(_verified(rest, members, texts, shingle_words, percent))
     component = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
 
-    labelled = sets.drop("bits", "text_hash").join(component, "set_id", "left")
+    labelled = sets.drop("bits", "long_bits", "text_hash").join(component, "set_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
     lowest = labelled.groupBy("component").agg(F.min("id").alias("lowest"))
     return labelled.join(lowest, "component", "left").select(
@@ -87,21 +84,23 @@ def _set_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Size, hash and bitmap of every document's shingle set."""
+    """Size, hash and bitmaps of every document's shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, starts in shingle_sets(batch["text"], shingle_words):
                 n = np.diff(starts)
                 bits = pa.array([x.tobytes() if k else None for x, k in zip(bitmaps(hashes, starts), n, strict=True)], pa.binary())
+                long_bits = [long_bitmap(hashes[begin:end]) for begin, end in zip(starts[:-1], starts[1:], strict=True)]
                 part = batch.slice(first, len(n))
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["text_hash"], pa.array(n, pa.int32()), pa.array(_set_ids(hashes, starts)), bits],
-                    ["id", "text_hash", "n_shingles", "set_id", "bits"])
+                    [part["id"], part["text_hash"], pa.array(n, pa.int32()), pa.array(_set_ids(hashes, starts)), bits,
+                     pa.array(long_bits, pa.binary())],
+                    ["id", "text_hash", "n_shingles", "set_id", "bits", "long_bits"])
 
     kind = texts.schema["id"].dataType.simpleString()
     hashed = texts.select("id", "text", F.xxhash64("text").alias("text_hash"))
-    return hashed.mapInArrow(run, f"id {kind}, text_hash long, n_shingles int, set_id long, bits binary")
+    return hashed.mapInArrow(run, f"id {kind}, text_hash long, n_shingles int, set_id long, bits binary, long_bits binary")
 
 
 def _common_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,8 +185,22 @@ def _with_hubs(groups: DataFrame) -> DataFrame:
     return groups.join(shared, "set_id").withColumn("hub", hub).drop("shared")
 
 
-def _verified(pairs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingle sets are similar enough."""
+def _possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that their long bitmaps don't rule out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch[c].to_pylist() for c in ("bits_a", "bits_b", "size_a", "size_b"))
+            keep = [can_be_similar(*row, percent) for row in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    bits = members.select("set_id", "long_bits", "n_shingles")
+    found = pairs.join(bits.toDF("a", "bits_a", "size_a"), "a").join(bits.toDF("b", "bits_b", "size_b"), "b")
+    return found.select("a", "b", "bits_a", "bits_b", "size_a", "size_b").mapInArrow(run, "a long, b long")
+
+
+def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose shingle sets are similar enough, by the text of one document for each set."""
 
     def sets_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes, rows = [], []
@@ -211,8 +224,14 @@ def _verified(pairs: DataFrame, members: DataFrame, shingle_words: int, percent:
                 similar = (100 + percent) * shared >= percent * total
                 yield batch.select(["a", "b"]).filter(pa.array(similar))
 
-    texts = pairs.join(members.toDF("a", "text_a"), "a").join(members.toDF("b", "text_b"), "b")
-    return texts.mapInArrow(run, "b long, a long").select("a", "b")
+    pairs = checkpointed(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = members.join(wanted, "set_id", "left_semi").select("set_id", F.col("id").alias("of"), F.col("text_hash").alias("of_hash"))
+    wanted = stored(wanted, "wanted-texts")  # as a file its size is known, so that a small one saves shuffling all texts
+    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("of_hash")))
+    found = found.select("set_id", "text").dropDuplicates(["set_id"])
+    both = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
+    return both.mapInArrow(run, "b long, a long").select("a", "b")
 
 
 def _unconnected_pairs(groups: DataFrame, known: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:

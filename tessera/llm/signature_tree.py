@@ -17,6 +17,23 @@ def bitmaps(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.packbits(flags, axis=1, bitorder="little").view(np.uint64)
 
 
+def long_bitmap(hashes: np.ndarray) -> bytes:
+    """A bitmap of one set with 8 to 16 bits for each token, and at least ``BITS`` in all."""
+    size = max(BITS, 1 << (8 * len(hashes)).bit_length())
+    flags = np.zeros(size, np.uint8)
+    flags[(hashes >> np.uint64(17)).astype(np.int64) % size] = 1
+    return np.packbits(flags, bitorder="little").tobytes()
+
+
+def can_be_similar(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> bool:
+    """Whether two sets with these long bitmaps can reach the similarity; never false for a pair that does."""
+    words = min(len(a), len(b)) // 8
+    bits_a, bits_b = (np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, words)) for x in (a, b))
+    slack = min(size_a - int(np.bitwise_count(bits_a).sum()), size_b - int(np.bitwise_count(bits_b).sum()))
+    shared = int(np.bitwise_count(bits_a & bits_b).sum()) + slack
+    return (100 + percent) * shared >= percent * (size_a + size_b)
+
+
 class _Level:
     """Nodes side by side: OR of the bitmaps below, smallest and largest size, and slack.
 

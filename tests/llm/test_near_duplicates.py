@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.near_duplicates import near_duplicates
-from tessera.llm.signature_tree import bitmaps, similar_pairs
+from tessera.llm.signature_tree import bitmaps, can_be_similar, long_bitmap, similar_pairs
 
 
 def shingles(text):
@@ -76,3 +76,19 @@ def test_components(spark, pairs):
             if a != b:
                 group[a] = group[b] = min(group[a], group[b])
     assert got == group
+
+
+def test_long_bitmaps_keep_every_similar_pair():
+    random = np.random.default_rng(1)
+    for size in (1, 5, 120, 1000, 9000):
+        base = random.integers(0, 1 << 63, size, dtype=np.uint64)
+        other = random.integers(0, 1 << 63, size, dtype=np.uint64)
+        for kept in range(size * 80 // 100, size + 1, max(1, size // 20)):
+            # A part of a set has the similarity kept / size with it.
+            part = base[:kept]
+            if 100 * kept >= 80 * size and kept:
+                assert can_be_similar(long_bitmap(base), long_bitmap(part), size, kept, 80)
+        if size >= 120:
+            assert not can_be_similar(long_bitmap(base), long_bitmap(other), size, size, 80)
+            half = np.concatenate([base[:size // 2], other[size // 2:]])
+            assert not can_be_similar(long_bitmap(base), long_bitmap(half), size, size, 80)
