@@ -110,3 +110,12 @@ def test_word2vec_is_reproducible(spark, sf001):
     a = {r.doc_id: r.embedding for r in embeddings.embed_word2vec(spark, sf001, vector_size=8).collect()}
     b = {r.doc_id: r.embedding for r in embeddings.embed_word2vec(spark, sf001, vector_size=8).collect()}
     assert a == b and all(len(v) == 8 for v in a.values())
+
+
+def test_distinct_encoding_keeps_rows_without_text(spark):
+    rows = [(i, None if i % 3 else "") for i in range(200)] + [(200, "a b"), (201, "a b"), (202, "c")]
+    df = spark.createDataFrame(rows, "id int, t string")
+    out = {r.id: r for r in embed_distinct(df, "t").collect()}
+    assert len(out) == len(rows) and all(out[i].t == t for i, t in rows)
+    assert all(out[i].embedding is None for i in range(200))
+    assert out[200].embedding == out[201].embedding is not None
