@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 from tessera.llm.suffix_array import repeated_strings
 from tessera.llm.tokens import byte_hashes, text_slices
-from tessera.session import checkpointed
+from tessera.session import work_partitions
 
 _ANCHOR = 32
 _SORTED_AT_ONCE = 1 << 20
@@ -80,23 +80,25 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     whole input; overlaps count, and matches end at a document's end. ``text`` is binary, for a cut can
     fall within a character; ``spans`` are the removed runs ``(begin, end)`` in bytes.
 
-    A null text counts as an empty one. Rows whose id is null or repeated have no place in the order: they
-    come back whole, and nothing is removed elsewhere on their account. Other columns are ignored.
+    A null text counts as an empty one. Each row is a document of its own: null ids come last, and rows
+    with the same id follow each other by a hash of their texts. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    apart = checkpointed(texts.groupBy("id").count().where("count > 1 OR id IS NULL").select(F.col("id").alias("of")))
-    whole = None
-    if not apart.isEmpty():
-        repeated = F.col("id").eqNullSafe(F.col("of"))
-        whole = texts.join(apart, repeated, "left_semi")
-        texts = texts.join(apart, repeated, "left_anti")
+    texts = _placed(docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")))
     found = stored(_alike(texts, length), "segments")
     spans = found.where("NOT open").select("id", "begin", "end").unionByName(_compared(texts, found.where("open"), length))
     spans = spans.groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    marked = texts.join(spans, F.col("id") == F.col("of"), "left").select("id", "text", "spans")
-    if whole is not None:
-        marked = marked.unionByName(whole.withColumn("spans", F.lit(None).cast(marked.schema["spans"].dataType)))
-    return _cut(marked).withColumnRenamed("id", "doc_id")
+    return _cut(texts.join(spans, F.col("id") == F.col("of"), "left").select("doc_id", "text", "spans"))
+
+
+def _placed(texts: DataFrame) -> DataFrame:
+    """``texts`` with an ``id`` that no two rows share and that follows the order of ``doc_id``."""
+    if texts.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return texts.withColumn("id", F.col("doc_id"))
+    # The row number only spreads copies with the same id over several tasks.
+    rows = texts.withColumns({"hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+    order = [F.col("doc_id").asc_nulls_last(), F.col("hash"), F.col("row")]
+    rows = rows.repartitionByRange(work_partitions(texts.sparkSession), *order).sortWithinPartitions(*order)
+    return stored(rows.select("doc_id", "text", F.monotonically_increasing_id().alias("id")), "placed-texts")
 
 
 def _alike(texts: DataFrame, length: int) -> DataFrame:
@@ -196,7 +198,7 @@ def _cut(marked: DataFrame) -> DataFrame:
                     spans.append(merged)
                     kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
-                                                 ["id", "n_bytes", "spans", "text"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
+                                                 ["doc_id", "n_bytes", "spans", "text"])
 
-    return marked.mapInArrow(run, "id long, n_bytes long, spans array<struct<begin:long,end:long>>, text binary")
+    return marked.mapInArrow(run, "doc_id long, n_bytes long, spans array<struct<begin:long,end:long>>, text binary")

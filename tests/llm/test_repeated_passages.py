@@ -37,10 +37,15 @@ def test_odd_documents(spark, odd_docs, no_docs, make_text):
     assert remove_repeats(no_docs).count() == 0
 
 
-def test_ids_without_an_order(spark, make_text):
-    text = make_text(1, 80)
+def test_repeated_and_missing_ids(spark, make_text):
+    text, other = make_text(1, 80), make_text(2, 80)
     rows = remove_repeats(spark.createDataFrame([(None, text), (1, text), (2, text), (2, text), (3, text)], "doc_id long, text string")).collect()
-    assert sorted((r.doc_id or 0, len(r.text)) for r in rows) == [(0, len(text)), (1, len(text)), (2, len(text)), (2, len(text)), (3, 0)]
+    assert sorted((r.doc_id or 0, len(r.text)) for r in rows) == [(0, 0), (1, len(text)), (2, 0), (2, 0), (3, 0)]
+    # What occurs first in a row with a repeated id is removed later on, the row without an id included.
+    docs = [(None, "last" + other), (5, "five" + other), (2, text), (2, other), (1, "one " + text[:300])]
+    rows = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 9, bytes(r.text).decode()) for r in rows) == sorted(
+        [(1, "one " + text[:300]), (2, text[300:]), (2, other), (5, "five"), (9, "last")])
 
 
 def test_real_documents(spark, sf001):
