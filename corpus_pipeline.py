@@ -30,9 +30,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates.near_duplicates(docs)
-    return _chosen(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keep the document with the smallest id of each group of near copies.
+
+    Ids can be repeated or missing, so groups are made of rows. One row of each group stays.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows, id_col="row_number").join(rows.select("row_number", "doc_id"), "row_number")
+    first = F.min_by("row_number", F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))
+    kept = groups.groupBy("component_id").agg(first.alias("row_number"))
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

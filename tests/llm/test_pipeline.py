@@ -35,3 +35,11 @@ def test_odd_documents(spark, odd_docs, tmp_path):
     for _, stage in pipeline.STAGES:
         docs = stage(spark, docs, folder)
         assert docs.count() == 0
+
+
+def test_one_of_each_group_stays_whatever_the_ids(spark, make_text):
+    a, b, c = (make_text(k, 80) for k in (1, 2, 3))
+    rows = [(1, a), (1, a), (2, b), (3, c), (3, b), (None, a), (None, c), (None, make_text(4, 80)), (None, make_text(4, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 9, r.text) for r in kept) == sorted([(1, a), (2, b), (3, c), (9, make_text(4, 80))])
