@@ -19,9 +19,9 @@ from tessera.llm.storage import stored
 from tessera.session import read_table
 
 
-def _chosen(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose id is (or with ``left_anti`` is not) in ``ids``; a null id equals a null one."""
-    return docs.join(ids.select(F.col("doc_id").alias("of")), F.col("doc_id").eqNullSafe(F.col("of")), how)
+def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in ``ids``; a null id equals a null one."""
+    return docs.join(ids.select(F.col("doc_id").alias("of")), F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
-    return _chosen(docs, decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark")), "left_anti")
+    """Drop the documents that hold a passage of the benchmark.
+
+    They are known by their texts, as ids can be repeated or missing.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontamination.find_passages(texts, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("of"))
+    return docs.join(found, F.xxhash64("text") == F.col("of"), "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tessera.llm.decontamination import RADIUS, find_passages, near_fingerprints
+from tessera.llm.decontamination import RADIUS, find_passages, near_fingerprints, shingles_of, simhash, words_of
 
 
 def words(text):
@@ -63,6 +63,23 @@ def test_all_fingerprints_in_radius(spark):
     assert got == {(i, j) for i, x in enumerate(left) for j, y in enumerate(base) if (x ^ y).bit_count() <= RADIUS}
 
 
+def test_similar_windows_with_distant_fingerprints(spark, make_text):
+    """One word changed in items of 50 words: some fingerprints differ in more bits than the radius."""
+    items, docs = [], []
+    for k in range(1500):
+        text = make_text(1000 + k, 50).split(" ")
+        items.append((k, " ".join(text)))
+        docs.append((k if k % 2 else None, k, " ".join([*text[:20], "changed", *text[21:]])))
+    bits = lambda c: simhash(shingles_of(words_of(c)))
+    pairs = spark.createDataFrame([(k, a, b) for (k, a), (_, _, b) in zip(items, docs, strict=True)], "k long, a string, b string")
+    far = {r.k for r in pairs.where(F.bit_count(bits("a").bitwiseXOR(bits("b"))) > RADIUS).collect()}
+    assert far
+    near = far | set(range(20))
+    found = find_passages(spark.createDataFrame([(d, t) for d, k, t in docs if k in near], "doc_id long, text string"),
+                          spark.createDataFrame([x for x in items if x[0] in near], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k if k % 2 else None, k) for k in near}
+
+
 def test_real_documents(spark, sf001):
     docs, items = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
     found = {(r.doc_id, r.item_id) for r in find_passages(docs, items).collect()}

@@ -43,3 +43,11 @@ def test_one_of_each_group_stays_whatever_the_ids(spark, make_text):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = pipeline.one_of_each(spark, docs, "").collect()
     assert sorted((r.doc_id or 9, r.text) for r in kept) == sorted([(1, a), (2, b), (3, c), (9, make_text(4, 80))])
+
+
+def test_benchmark_passages_are_dropped_whatever_the_ids(spark, make_text, tmp_path):
+    passage, clean = make_text(5, 40), make_text(6, 60)
+    spark.createDataFrame([(0, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, clean), (1, "so " + passage), (None, clean + " " + passage), (None, clean), (None, None)]
+    kept = pipeline.without_benchmark(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted((r.doc_id or 9, r.text or "") for r in kept) == [(1, clean), (9, ""), (9, clean)]
