@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import boilerplate, class_model, decontamination, importance, mixing, near_duplicates, quality_rules, repeated_passages, secrets, sharding
+from tessera.llm import boilerplate, byte_pairs, class_model, decontamination, importance, mixing, near_duplicates, quality_rules, repeated_passages, secrets, sharding
 from tessera.session import checkpointed, read_table, scratch_path
 
 SHARDS = 24
@@ -86,3 +88,14 @@ def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents with their probability under a class-based language model of most of them."""
     return class_model.score_documents(read_table(spark, base_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Documents with the number and a digest of their tokens, and a digest of the text decoded from these.
+
+    ``vocabulary`` is a file of ranks; if not given, the one for many languages in ``$TOKENIZER_DIR``.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = byte_pairs.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
+    counted = tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decode(counted, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
