@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import boilerplate, byte_pairs, class_model, decontamination, importance, mixing, near_duplicates, quality_rules, repeated_passages, secrets, sharding
+from tessera.llm.centroids import cluster
 from tessera.session import checkpointed, read_table, scratch_path
 
 SHARDS = 24
@@ -99,3 +100,12 @@ def token_digests(spark: SparkSession, base_dir: str, vocabulary: str | None = N
     tokens = byte_pairs.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
     counted = tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
     return byte_pairs.decode(counted, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings with the nearest of 16 centroids, and how tight each cluster and all of them are."""
+    nearest, centroids = cluster(read_table(spark, base_dir, "embeddings"))
+    inertia = F.sum("inertia").over(Window.partitionBy())
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    about = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), inertia.alias("inertia"), digest.alias("centroid_sha256"))
+    return nearest.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
