@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters handled at a time, pieces that a worker remembers, and bytes of new pieces in one query.
-SLICE = 4_000_000
-REMEMBERED = 1_000_000
-QUERY_BYTES = 1_000_000
+SLICE = 1_000_000
+REMEMBERED = 500_000
+QUERY_BYTES = 500_000
+# Rows of a batch in Python's hands at a time.
+ROWS = 1_000
 # A piece longer than this has many pairs joined in one step.
 LONG = 256
 
@@ -177,7 +179,7 @@ def _mapped(table: DataFrame, column: str, result: str, vocabulary: str, method:
         ranks = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, ROWS) for whole in batches for k in range(0, len(whole), ROWS)):
             values = getattr(_coder(ranks), method)(batch.columns[-1].fill_null(b"").to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values, pa.binary())], names)
 
