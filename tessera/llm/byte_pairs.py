@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters handled at a time, pieces that a worker remembers, and bytes of new pieces in one query.
-SLICE = 1_000_000
-REMEMBERED = 500_000
+SLICE = 500_000
+REMEMBERED = 250_000
 QUERY_BYTES = 500_000
 # Rows of a batch in Python's hands at a time.
 ROWS = 1_000
