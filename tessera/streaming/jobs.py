@@ -12,7 +12,6 @@ from tessera.functions.text import IT_TERMS, clean_text, extract_error_codes, re
 from tessera.operators import loads as L
 from tessera.operators.chunking import chunk_fixed, explode_chunks
 from tessera.session import scratch_path
-from tessera.sinks.collections import merge_into_collection, read_buckets_of, read_collection
 from tessera.sinks.commit import path_exists
 
 
@@ -78,32 +77,29 @@ def stream_document_changes(spark: SparkSession, source_folder: str, initial: Da
                             quarantine: str, checkpoint: str, as_of, table: str = "doc_changes") -> DataFrame:
     """Apply the change feed micro-batch by micro-batch; returns the document table.
 
-    The table is kept as per-key replace state (see ``replace_state``) in a
-    bucketed collection. Each micro-batch folds its events into the state of the
-    keys it touches, which equals applying all events in (op_ts, commit_seq)
-    order however late they arrive; folding the same batch again after a restart
-    changes nothing. Rejected rows go to ``quarantine/batch=<id>``, overwritten
-    when a batch is replayed.
+    Every micro-batch adds the state that its own events leave of each key (see
+    ``replace_state``) as ``batch=<id>`` and reads nothing but them. States are maxima, so added
+    up on reading they equal all events applied in (op_ts, commit_seq) order, however late some
+    arrive. A batch that is repeated after a restart replaces its own files, as do its rejected
+    rows under ``quarantine/batch=<id>``.
     """
     keys = ["doc_id"]
-    if not path_exists(spark, state_path):
+    if not path_exists(spark, f"{state_path}/batch=-1/_SUCCESS"):
         seed = L.replace_state(initial.select(*keys, *DOC_PAYLOAD), initial.limit(0).select(
             *keys, *DOC_PAYLOAD, F.lit(None).cast("string").alias("operation"),
             F.lit(None).cast("timestamp").alias("op_ts"), F.lit(None).cast("long").alias("commit_seq")),
             keys, DOC_PAYLOAD)
-        merge_into_collection(seed, state_path, keys)
+        seed.write.mode("overwrite").parquet(f"{state_path}/batch=-1")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         applicable, rejected = L.split_changes(batch, keys)
         rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        delta = L.replace_state(None, applicable, keys, DOC_PAYLOAD, as_of=as_of)
-        current = read_buckets_of(spark, state_path, keys, delta.select(*keys))
-        merged = L.merge_replace_states(current, delta, keys)
-        merge_into_collection(merged, state_path, keys)
+        state = L.replace_state(None, applicable, keys, DOC_PAYLOAD, as_of=as_of)
+        state.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
 
     changes = table_stream(spark, source_folder, table)
     run_to_completion(changes.writeStream.foreachBatch(apply_batch), checkpoint)
-    return L.replace_view(read_collection(spark, state_path), keys, DOC_PAYLOAD)
+    return L.replace_view(L.added_states(spark.read.parquet(state_path), keys), keys, DOC_PAYLOAD)
 
 
 def _paths(spark, label):

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import io
 from tessera.session import scratch_path
-from tessera.sinks.collections import merge_into_collection
+from tessera.sinks.collections import merge_into_collection, read_collection
 from tessera.sinks.files import write_guarded
 from tessera.sinks.html import read_html, write_html
 from tessera.sinks.jdbc import write_jdbc
@@ -114,25 +115,36 @@ def test_guard_keeps_target_on_empty(spark):
     same_multiset(spark.read.parquet(target), old)
 
 
-def test_collection_merge_rewrites_by_key(spark):
+def files_in(path):
+    return {f: f.stat().st_mtime_ns for f in Path(path.removeprefix("file:")).rglob("*.parquet")}
+
+
+def test_a_merge_leaves_existing_files(spark):
     path = scratch_path(spark, "coll")
-    base = spark.createDataFrame([(i, f"v{i}") for i in range(50)], "k long, v string")
-    merge_into_collection(base, path, ["k"], buckets=8)
-    upd = spark.createDataFrame([(3, "new"), (99, "added")], "k long, v string")
-    gone = spark.createDataFrame([(4,)], "k long")
-    out = merge_into_collection(upd, path, ["k"], deleted_keys=gone, buckets=8)
+    base = spark.createDataFrame([(i, f"v{i}") for i in range(50)] + [(3, "second row")], "k long, v string")
+    merge_into_collection(base, path, ["k"])
+    before = files_in(path)
+    out = merge_into_collection(spark.createDataFrame([(3, "new"), (99, "added")], "k long, v string"), path, ["k"],
+                                deleted_keys=spark.createDataFrame([(4,), (1000,)], "k long"))
     rows = {r.k: r.v for r in out.collect()}
-    assert rows[3] == "new" and rows[99] == "added" and 4 not in rows and len(rows) == 50
+    assert rows[3] == "new" and rows[99] == "added" and 4 not in rows and len(rows) == out.count() == 50
+    assert before.items() < files_in(path).items()
+    assert {r.k for r in read_collection(spark, path, ["k"], out.where("k IN (3, 5)")).collect()} == {3, 5}
 
 
-def test_emptied_buckets_stay_empty(spark):
+def test_merges_add_up_until_the_next_base(spark):
     path = scratch_path(spark, "coll")
     base = spark.createDataFrame([(i, f"v{i}") for i in range(6)], "k long, v string")
-    merge_into_collection(base, path, ["k"], buckets=64)
-    gone = merge_into_collection(base.where("false"), path, ["k"], deleted_keys=base.where("k < 3"), buckets=64)
+    merge_into_collection(base, path, ["k"])
+    gone = merge_into_collection(base.where("false"), path, ["k"], deleted_keys=base.where("k < 3"))
     assert sorted(r.k for r in gone.collect()) == [3, 4, 5]
-    assert merge_into_collection(base.where("false"), path, ["k"], deleted_keys=base, buckets=64).count() == 0
-    assert [r.v for r in merge_into_collection(base.where("k = 1"), path, ["k"], buckets=64).collect()] == ["v1"]
+    assert merge_into_collection(base.where("false"), path, ["k"], deleted_keys=base).count() == 0
+    # A merge that stopped halfway has left files, but no success mark.
+    base.withColumn("_removed", F.lit(False)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/delta-4")
+    assert read_collection(spark, path, ["k"]).count() == 0
+    assert [r.v for r in merge_into_collection(base.where("k = 1"), path, ["k"], compact_after=3).collect()] == ["v1"]
+    assert {p.name for p in Path(path.removeprefix("file:")).iterdir()} == {"base-1", "delta-2", "delta-3", "delta-4", "delta-5", "base-6"}
+    assert [r.v for r in merge_into_collection(base.where("k = 2"), path, ["k"]).orderBy("k").collect()] == ["v1", "v2"]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
