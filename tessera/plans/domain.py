@@ -31,12 +31,15 @@ from tessera.functions.text import (
     extract_financial_metrics,
     rewrite_terms,
 )
-from tessera.operators.chunking import chunk_fixed, explode_chunks
+from tessera.operators.chunking import chunk_fixed, chunk_semantic, explode_chunks
+from tessera.operators.embedding import encode_column, stored_encoder
+from tessera.operators.smoothing import smooth_overlap
 from tessera.operators.tfidf import fit_vocabulary, remove_stop_tokens
 from tessera.session import checkpointed, distinct_by, read_table, require_columns, scratch_path
 from tessera.sinks.files import write_files
 
 STAGES = ("extracted", "preprocessed", "chunked", "embedded")
+LOADED = "loaded"
 
 
 def normalized_domain(c) -> Column:
@@ -54,6 +57,12 @@ class DomainJob:
     domain_col: str = "domain"
     term_mapping: Sequence[tuple[Sequence[str], str]] = ()
     extraction: tuple[str, Callable[[Column], Column]] | None = None
+    clean: bool = True
+    # Cut the prepared text into an array of chunks, add to or trim them, and give each text a vector;
+    # fixed windows, nothing and TF-IDF weights if not given.
+    chunker: Callable[[str], Column] | None = None
+    smoother: Callable[[Column], Column] | None = None
+    encoder: Callable[[str], Column] | None = None
     chunk_size: int = 1000
     overlap: int = 200
     min_df: int = 5
@@ -88,16 +97,19 @@ class DomainJob:
         if self.extraction:
             name, fn = self.extraction
             out = out.withColumn(name, fn(F.col("text")))
-        return out.withColumn("cleaned_text", clean_text("text")).drop("text")
+        return out.withColumn("prepared_text", clean_text("text") if self.clean else F.col("text")).drop("text")
 
     def chunk(self, preprocessed: DataFrame) -> DataFrame:
-        """Fixed character windows of the cleaned text, one row per chunk."""
+        """The prepared text's chunks, smoothed if wanted, one row each."""
         keep = ["doc_id"] + ([self.extraction[0]] if self.extraction else [])
-        chunks = chunk_fixed("cleaned_text", self.chunk_size, self.overlap)
+        chunks = self.chunker("prepared_text") if self.chunker else chunk_fixed("prepared_text", self.chunk_size, self.overlap)
+        chunks = self.smoother(chunks) if self.smoother else chunks
         return explode_chunks(preprocessed, chunks, keep)
 
     def embed(self, chunked: DataFrame) -> DataFrame:
-        """TF-IDF over the chunks: fit the pruned vocabulary once, then weight each chunk."""
+        """Each chunk's vector, or its TF-IDF weights by a pruned vocabulary that is fitted on all chunks once."""
+        if self.encoder:
+            return chunked.withColumn("embedding", self.encoder("chunk_text"))
         tokens = remove_stop_tokens(
             F.filter(F.split("chunk_text", " "), lambda t: t != ""), self.stop_language
         )
@@ -114,11 +126,12 @@ class DomainJob:
 
         With ``stage_dir`` every stage's output is saved there as Parquet
         (replacing an earlier save of that stage) and a later stage can start from
-        the previous stage's saved output.
+        the previous stage's saved output. Started at ``loaded``, the job only
+        writes the saved last stage to the target.
         """
-        if start_at not in STAGES:
-            raise ValueError(f"start_at must be one of {STAGES}")
-        first = STAGES.index(start_at)
+        if start_at not in (*STAGES, LOADED):
+            raise ValueError(f"start_at must be one of {(*STAGES, LOADED)}")
+        first = (*STAGES, LOADED).index(start_at)
         if first > 0 and not stage_dir:
             raise ValueError("starting at a later stage needs the stage_dir of an earlier run")
         spark = (source.sparkSession if source is not None else None)
@@ -220,20 +233,36 @@ def stage_row_counts(spark, base_dir: str) -> DataFrame:
     return spark.createDataFrame(job.stage_counts(), "stage string, records bigint")
 
 
-def docs_checkpoint_resume(spark, base_dir: str) -> DataFrame:
-    """The admin job saved stage by stage, then resumed after the chunked stage.
+def docs_checkpoint_resume(spark, base_dir: str, stop_after: str = "chunked") -> DataFrame:
+    """The admin job saved stage by stage, then resumed after the stage ``stop_after``.
 
-    A first run saves every stage; the second run starts at the embedding stage
-    from the saved chunks, as after a stop, and replaces the later saved stages.
+    A first run saves every stage; the second starts from the saved output of that stage, as after
+    a stop, and replaces the later saved stages. After ``embedded`` only the load is left.
     """
     source = read_table(spark, base_dir, "corpus_docs")
     stage_dir = scratch_path(spark, "stages")
     DomainJob(domain="admin").run(source, scratch_path(spark, "chunks"), stage_dir=stage_dir)
-    resumed = DomainJob(domain="admin").run(None, scratch_path(spark, "chunks"),
-                                             stage_dir=stage_dir, start_at="embedded")
+    following = (*STAGES, LOADED)[STAGES.index(stop_after) + 1]
+    resumed = DomainJob(domain="admin").run(None, scratch_path(spark, "chunks"), stage_dir=stage_dir, start_at=following)
     return resumed.select(*CHUNK_COLUMNS, "terms", "weights")
 
 
+def finance_vectors_job(spark, base_dir: str, chunker=lambda text: chunk_semantic(text, 100, 1000),
+                        smoother=lambda chunks: smooth_overlap(chunks, 100, 100), encoder=None) -> DataFrame:
+    """Finance documents as dense vectors of packed sections with context from their neighbours.
+
+    The text isn't cleaned, as the sections follow from its punctuation and line breaks. Without
+    an ``encoder`` the one in the table ``encoder_files`` is used.
+    """
+    if encoder is None:
+        options = stored_encoder(read_table(spark, base_dir, "encoder_files"))
+        encoder = lambda text: encode_column(text, **options)
+    job = finance_job()
+    job.clean, job.chunker, job.smoother, job.encoder = False, chunker, smoother, encoder
+    out = job.run(read_table(spark, base_dir, "corpus_docs"), scratch_path(spark, "chunks"))
+    return out.select(*CHUNK_COLUMNS, "financial_metrics", "embedding")
+
+
 def chunk_top_terms(spark, base_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` terms of highest TF-IDF weight in each chunk of the whole corpus.
 
