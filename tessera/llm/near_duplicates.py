@@ -2,9 +2,9 @@
 
 The join is exact. Two sets that are similar enough share one of the first few tokens
 of each, in any fixed order of all tokens. The sets that share such a token form a
-group, and a signature tree finds the pairs of a group that can be similar. Longer
-bitmaps, which grow with the set, rule out most of what the tree leaves over, and the
-rest is compared shingle by shingle.
+group, and a signature tree finds the pairs of a group that can be similar. Its bitmaps
+grow with the sets, so that pairs of large sets that share no more than a passage don't
+leave the tree. The rest is compared shingle by shingle.
 
 Copies never multiply the work: documents with equal sets are one set from the start,
 and a group's sets are first compared with one of their number, so that the tree only
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.signature_tree import bitmaps, can_be_similar, long_bitmap, similar_pairs
+from tessera.llm.signature_tree import can_be_similar, folded, long_bitmap, similar_pairs, widths
 from tessera.llm.storage import stored
 from tessera.llm.tokens import mix, shingle_sets
 from tessera.session import checkpointed
@@ -57,11 +57,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = checkpointed(_verified(_possible(first, members, percent), members, texts, shingle_words, percent))
     known = connected_components(links)
 
-    rest = _possible(_unconnected_pairs(groups, known, members.select("set_id", "bits"), percent), members, percent)
+    rest = _possible(_unconnected_pairs(groups, known, members, percent), members, percent)
     more = checkpointed(_verified(rest, members, texts, shingle_words, percent))
     component = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
 
-    labelled = sets.drop("bits", "long_bits", "text_hash").join(component, "set_id", "left")
+    labelled = sets.drop("bits", "text_hash").join(component, "set_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
     lowest = labelled.groupBy("component").agg(F.min("id").alias("lowest"))
     return labelled.join(lowest, "component", "left").select(
@@ -84,23 +84,21 @@ def _set_ids(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Size, hash and bitmaps of every document's shingle set."""
+    """Size, hash and long bitmap of every document's shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, starts in shingle_sets(batch["text"], shingle_words):
                 n = np.diff(starts)
-                bits = pa.array([x.tobytes() if k else None for x, k in zip(bitmaps(hashes, starts), n, strict=True)], pa.binary())
-                long_bits = [long_bitmap(hashes[begin:end]) for begin, end in zip(starts[:-1], starts[1:], strict=True)]
+                bits = [long_bitmap(hashes[begin:end]) for begin, end in zip(starts[:-1], starts[1:], strict=True)]
                 part = batch.slice(first, len(n))
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["text_hash"], pa.array(n, pa.int32()), pa.array(_set_ids(hashes, starts)), bits,
-                     pa.array(long_bits, pa.binary())],
-                    ["id", "text_hash", "n_shingles", "set_id", "bits", "long_bits"])
+                    [part["id"], part["text_hash"], pa.array(n, pa.int32()), pa.array(_set_ids(hashes, starts)), pa.array(bits, pa.binary())],
+                    ["id", "text_hash", "n_shingles", "set_id", "bits"])
 
     kind = texts.schema["id"].dataType.simpleString()
     hashed = texts.select("id", "text", F.xxhash64("text").alias("text_hash"))
-    return hashed.mapInArrow(run, f"id {kind}, text_hash long, n_shingles int, set_id long, bits binary, long_bits binary")
+    return hashed.mapInArrow(run, f"id {kind}, text_hash long, n_shingles int, set_id long, bits binary")
 
 
 def _common_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +192,7 @@ def _possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
             keep = [can_be_similar(*row, percent) for row in zip(*columns, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    bits = members.select("set_id", "long_bits", "n_shingles")
+    bits = members.select("set_id", "bits", "n_shingles")
     found = pairs.join(bits.toDF("a", "bits_a", "size_a"), "a").join(bits.toDF("b", "bits_b", "size_b"), "b")
     return found.select("a", "b", "bits_a", "bits_b", "size_a", "size_b").mapInArrow(run, "a long, b long")
 
@@ -234,15 +232,29 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, shingle_wo
     return both.mapInArrow(run, "b long, a long").select("a", "b")
 
 
-def _unconnected_pairs(groups: DataFrame, known: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+def _signatures(members: DataFrame, percent: int) -> DataFrame:
+    """Each set's bitmap at every width at which it is compared."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes, bits = (batch[c].to_pylist() for c in ("set_id", "n_shingles", "bits"))
+            rows = [(i, width, folded(long, width).tobytes()) for i, n, long in zip(ids, sizes, bits, strict=True) for width in widths(n, percent)]
+            columns = zip(*rows, strict=True) if rows else ([], [], [])
+            kinds = (pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["set_id", "width", "bits"])
+
+    return members.select("set_id", "n_shingles", "bits").mapInArrow(run, "set_id long, width int, bits binary")
+
+
+def _unconnected_pairs(groups: DataFrame, known: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs within a group that can be similar, but are in different components so far."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-            tokens = table["token"].to_numpy()
-            edges = np.flatnonzero(np.diff(tokens)) + 1
+            tokens, width = table["token"].to_numpy(), table["width"].to_numpy()
+            edges = np.flatnonzero((np.diff(tokens) != 0) | (np.diff(width) != 0)) + 1
             if not len(edges):
                 rest = table
                 continue
@@ -253,12 +265,14 @@ def _unconnected_pairs(groups: DataFrame, known: DataFrame, signatures: DataFram
 
     def pairs_of(table: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids, sizes, groups = (table[c].to_numpy() for c in ("set_id", "size", "component"))
-        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(table), -1)
+        bits = table["bits"].to_pylist()
         held: list[np.ndarray] = []
         for begin, end in zip(edges[:-1], edges[1:], strict=True):
             part = slice(begin, end)
-            for i, j in similar_pairs(sizes[part], bits[part], groups[part], percent):
-                held.append(np.sort(np.stack([ids[part][i], ids[part][j]], axis=1), axis=1))
+            if end - begin > 1:
+                signatures = np.frombuffer(b"".join(bits[part]), np.uint64).reshape(end - begin, -1)
+                for i, j in similar_pairs(sizes[part], signatures, groups[part], percent):
+                    held.append(np.sort(np.stack([ids[part][i], ids[part][j]], axis=1), axis=1))
             if held and (end == edges[-1] or sum(map(len, held)) > _PAIRS_AT_ONCE):
                 a, b = np.unique(np.concatenate(held), axis=0).T  # the same sets meet in many groups
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -269,5 +283,5 @@ def _unconnected_pairs(groups: DataFrame, known: DataFrame, signatures: DataFram
     found = found.withColumn("component", F.coalesce("component", "set_id"))
     found = found.withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)})
     found = checkpointed(found.where("low < high").select("token", "set_id", "size", "component").distinct())
-    found = found.join(signatures, "set_id").repartition("token").sortWithinPartitions("token")
+    found = found.join(_signatures(members, percent), "set_id").repartition("token", "width").sortWithinPartitions("token", "width")
     return found.mapInArrow(run, "a long, b long").distinct()

@@ -9,14 +9,6 @@ BITS = 1024
 _PAIRS_AT_ONCE = 1 << 12
 
 
-def bitmaps(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One bitmap of ``BITS`` bits (as 64-bit words) per set; ``starts`` delimits the sets."""
-    sets = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    flags = np.zeros((len(starts) - 1, BITS), np.uint8)
-    flags[sets, (hashes >> np.uint64(17)).astype(np.int64) % BITS] = 1
-    return np.packbits(flags, axis=1, bitorder="little").view(np.uint64)
-
-
 def long_bitmap(hashes: np.ndarray) -> bytes:
     """A bitmap of one set with 8 to 16 bits for each token, and at least ``BITS`` in all."""
     size = max(BITS, 1 << (8 * len(hashes)).bit_length())
@@ -25,10 +17,26 @@ def long_bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(flags, bitorder="little").tobytes()
 
 
+def folded(bitmap: bytes, width: int) -> np.ndarray:
+    """The same set's bitmap of only ``width`` bits, as 64-bit words."""
+    return np.bitwise_or.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, width // 64))
+
+
+def widths(size: int, percent: int) -> list[int]:
+    """The bitmap widths at which a set of ``size`` tokens is compared with others.
+
+    The last one has two bits or more for each token, so that the bitmap doesn't fill up. The
+    others are those of smaller sets that can be similar to this one. So any two similar sets meet
+    at one width at least.
+    """
+    low, high = ((2 * n - 1).bit_length() for n in (max(1, -(-size * percent // 100)), size))
+    return sorted({max(BITS, 1 << k) for k in range(low, high + 1)})
+
+
 def can_be_similar(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> bool:
     """Whether two sets with these long bitmaps can reach the similarity; never false for a pair that does."""
     words = min(len(a), len(b)) // 8
-    bits_a, bits_b = (np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, words)) for x in (a, b))
+    bits_a, bits_b = (folded(x, 64 * words) for x in (a, b))
     slack = min(size_a - int(np.bitwise_count(bits_a).sum()), size_b - int(np.bitwise_count(bits_b).sum()))
     shared = int(np.bitwise_count(bits_a & bits_b).sum()) + slack
     return (100 + percent) * shared >= percent * (size_a + size_b)

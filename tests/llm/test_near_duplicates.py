@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.near_duplicates import near_duplicates
-from tessera.llm.signature_tree import bitmaps, can_be_similar, long_bitmap, similar_pairs
+from tessera.llm.signature_tree import can_be_similar, folded, long_bitmap, similar_pairs, widths
 
 
 def shingles(text):
@@ -54,9 +54,9 @@ def test_tree_misses_no_pair():
     base = rng.integers(0, 2**63, 300).astype(np.uint64)
     sets = [np.unique(np.concatenate([rng.choice(base, k, False), rng.integers(0, 2**63, 30).astype(np.uint64)]))
             for k in rng.integers(150, 300, 90)]
-    starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    bits = np.array([folded(long_bitmap(s), 1024) for s in sets])
     groups = np.arange(90) // 2
-    found = {tuple(sorted(p)) for i, j in similar_pairs(np.diff(starts), bitmaps(np.concatenate(sets), starts), groups, 60)
+    found = {tuple(sorted(p)) for i, j in similar_pairs(np.array([len(s) for s in sets]), bits, groups, 60)
              for p in zip(i.tolist(), j.tolist())}
     for i in range(90):
         for j in range(i):
@@ -92,3 +92,19 @@ def test_long_bitmaps_keep_every_similar_pair():
             assert not can_be_similar(long_bitmap(base), long_bitmap(other), size, size, 80)
             half = np.concatenate([base[:size // 2], other[size // 2:]])
             assert not can_be_similar(long_bitmap(base), long_bitmap(half), size, size, 80)
+
+
+@pytest.mark.parametrize("percent", [10, 50, 80, 100])
+def test_similar_sets_meet_at_one_width(percent):
+    for size in [*range(1, 700), 1023, 1024, 1025, 5000, 8191, 8192, 8193]:
+        assert 2 * size <= max(widths(size, percent)) <= 8 * len(long_bitmap(np.arange(size, dtype=np.uint64)))
+        for larger in {size, size * 100 // percent}:
+            assert set(widths(size, percent)) & set(widths(larger, percent))
+
+
+def test_large_sets_with_a_common_passage_do_not_leave_the_tree():
+    random = np.random.default_rng(3)
+    passage = random.integers(0, 1 << 63, 400, dtype=np.uint64)
+    sets = [np.concatenate([passage, random.integers(0, 1 << 63, n, dtype=np.uint64)]) for n in range(1600, 1700)]
+    bits = np.array([folded(long_bitmap(s), 4096) for s in sets])
+    assert not list(similar_pairs(np.array([len(s) for s in sets]), bits, np.arange(100), 80))
