@@ -246,6 +246,16 @@ def _signatures(members: DataFrame, percent: int) -> DataFrame:
     return members.select("set_id", "n_shingles", "bits").mapInArrow(run, "set_id long, width int, bits binary")
 
 
+def _distinct_groups(groups: DataFrame) -> DataFrame:
+    """One ``token`` for each distinct group of sets.
+
+    The tokens of a passage that several sets share all give the same group.
+    """
+    known = [F.bit_xor(F.xxhash64("set_id", F.lit(seed))).alias(f"hash_{seed}") for seed in range(2)]
+    by_members = groups.groupBy("token").agg(*known, F.count("*").alias("n")).groupBy("hash_0", "hash_1", "n")
+    return by_members.agg(F.min("token").alias("token")).select("token")
+
+
 def _unconnected_pairs(groups: DataFrame, known: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs within a group that can be similar, but are in different components so far."""
 
@@ -283,5 +293,6 @@ def _unconnected_pairs(groups: DataFrame, known: DataFrame, members: DataFrame,
     found = found.withColumn("component", F.coalesce("component", "set_id"))
     found = found.withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)})
     found = checkpointed(found.where("low < high").select("token", "set_id", "size", "component").distinct())
+    found = found.join(_distinct_groups(found), "token", "left_semi")
     found = found.join(_signatures(members, percent), "set_id").repartition("token", "width").sortWithinPartitions("token", "width")
     return found.mapInArrow(run, "a long, b long").distinct()
