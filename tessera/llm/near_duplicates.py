@@ -28,6 +28,8 @@ from tessera.session import checkpointed
 
 # The most frequent shingles that every task knows, so that they come last in the order of tokens.
 COMMON_SHINGLES = 1 << 18
+# Bits of the table that filters rows before a join: at most 2**20 rows of 64 bits are broadcast.
+FILTER_BITS = 1 << 26
 _COUNTED_AT_ONCE = 1 << 21
 _COMPARED_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1 << 20
@@ -183,6 +185,18 @@ def _with_hubs(groups: DataFrame) -> DataFrame:
     return groups.join(shared, "set_id").withColumn("hub", hub).drop("shared")
 
 
+def _likely_in(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``, so that a join shuffles fewer.
+
+    Every wanted row stays. The more keys there are for the fixed number of bits, the more others stay too.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    word, bit = F.expr("_place div 64"), F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")
+    words = wanted.select(place.alias("_place")).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    placed = rows.withColumn("_place", place).withColumn("_word", word)
+    return placed.join(F.broadcast(words), "_word").where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def _possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) that their long bitmaps don't rule out."""
 
@@ -192,7 +206,9 @@ def _possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
             keep = [can_be_similar(*row, percent) for row in zip(*columns, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    bits = members.select("set_id", "bits", "n_shingles")
+    pairs = checkpointed(pairs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+    bits = _likely_in(members.select("set_id", "bits", "n_shingles"), ids, ["set_id"])
     found = pairs.join(bits.toDF("a", "bits_a", "size_a"), "a").join(bits.toDF("b", "bits_b", "size_b"), "b")
     return found.select("a", "b", "bits_a", "bits_b", "size_a", "size_b").mapInArrow(run, "a long, b long")
 
@@ -224,9 +240,11 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, shingle_wo
 
     pairs = checkpointed(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = members.join(wanted, "set_id", "left_semi").select("set_id", F.col("id").alias("of"), F.col("text_hash").alias("of_hash"))
-    wanted = stored(wanted, "wanted-texts")  # as a file its size is known, so that a small one saves shuffling all texts
-    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("of_hash")))
+    wanted = members.select("set_id", "id", "text_hash").join(wanted, "set_id", "left_semi")
+    wanted = stored(wanted, "wanted-texts")
+    found = _likely_in(texts.withColumn("text_hash", F.xxhash64("text")), wanted, ["id", "text_hash"])
+    wanted = wanted.toDF("set_id", "of", "of_hash")
+    found = found.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash")))
     found = found.select("set_id", "text").dropDuplicates(["set_id"])
     both = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
     return both.mapInArrow(run, "b long, a long").select("a", "b")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import near_duplicates as near
 from tessera.llm.components import connected_components
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.signature_tree import can_be_similar, folded, long_bitmap, similar_pairs, widths
@@ -108,3 +109,14 @@ def test_large_sets_with_a_common_passage_do_not_leave_the_tree():
     sets = [np.concatenate([passage, random.integers(0, 1 << 63, n, dtype=np.uint64)]) for n in range(1600, 1700)]
     bits = np.array([folded(long_bitmap(s), 4096) for s in sets])
     assert not list(similar_pairs(np.array([len(s) for s in sets]), bits, np.arange(100), 80))
+
+
+def test_filter_before_a_join_keeps_every_wanted_row(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("IF(id % 7 = 0, NULL, id) AS id", "id AS other")
+    wanted = rows.where("other % 5 = 0").select("id")
+    for bits in (64, 1 << 20):
+        monkeypatch.setattr(near, "FILTER_BITS", bits)
+        kept = near._likely_in(rows, wanted, ["id"])
+        assert kept.columns == rows.columns
+        assert rows.where("other % 5 = 0").exceptAll(kept).count() == 0
+    assert kept.where("id IS NOT NULL").count() < 1000
