@@ -195,6 +195,57 @@ def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], kmax: in
     return ranked.join(maybe_broadcast(ks, broadcast_ks), group).where(F.col("rank") <= F.col("_k"))
 
 
+# -- exact search with many queries ----------------------------------------------------
+
+def nearest_in_grid(records: DataFrame, queries: DataFrame, k: int, *, record_id: str = "rec_id", record_vec: str = "embedding",
+                    query_id: str = "query_id", query_vec: str = "embedding", group: str | None = None,
+                    block_bytes: int = 4 << 20) -> DataFrame:
+    """The ``k`` nearest records of every query by Euclidean distance, exactly, for query sets of any size.
+
+    Records and queries are dealt into blocks of about ``block_bytes`` of vectors. Each pair of a
+    record block and a query block is a cell of its own, scored slice by slice, which passes on ``k``
+    rows a query. So memory depends on the size of a block alone. With ``group``, a column of the
+    records, a query gets at most one record of each group, the nearest; all of a group's records
+    are in one block. Rows have the query's id, ``rank`` from 1, the record's id, ``distance`` and
+    the group. Ties go to the smaller group, then to the smaller record id. Rows without a vector
+    are left out.
+    """
+    records, queries = records.where(F.col(record_vec).isNotNull()), queries.where(F.col(query_vec).isNotNull())
+    own = group or record_id
+    vectors = [(records.select(F.col(own).alias("_own"), F.col(record_id).alias("_id"), F.col(record_vec).alias("_vec")), F.xxhash64("_own")),
+               (queries.select(F.col(query_id).alias("_id"), F.col(query_vec).alias("_vec")), F.xxhash64("_id"))]
+    sizes = [df.agg(F.coalesce(F.sum(F.size("_vec").cast("long") * 8), F.lit(0))).first()[0] for df, _ in vectors]
+    n_rows, n_cols = (max(1, -(-size // block_bytes)) for size in sizes)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = vectors[0][0].withColumn("_row", F.pmod(vectors[0][1], F.lit(n_rows)).cast("int")).withColumn("_col", every(n_cols))
+    right = vectors[1][0].withColumn("_col", F.pmod(vectors[1][1], F.lit(n_cols)).cast("int")).withColumn("_row", every(n_rows))
+
+    def best(recs: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
+        columns = ["_query", "_own", "_record", "distance"]
+        if recs.empty or qs.empty:
+            return pd.DataFrame({c: pd.Series(dtype=object) for c in columns})
+        recs = recs.sort_values(["_own", "_id"], kind="stable")
+        owners, ids = (recs[c].to_numpy(dtype=object) for c in ("_own", "_id"))
+        starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
+        vecs, wanted = np.stack(recs["_vec"].to_numpy()).astype(np.float64), np.stack(qs["_vec"].to_numpy()).astype(np.float64)
+        query_ids, found = qs["_id"].to_numpy(), []
+        for i, query in enumerate(wanted):
+            dist = np.sqrt(np.square(vecs - query).sum(axis=1))
+            nearest_own = np.minimum.reduceat(dist, starts)
+            for g in np.argsort(nearest_own, kind="stable")[:k]:
+                end = starts[g + 1] if g + 1 < len(starts) else len(dist)
+                at = starts[g] + int(np.argmin(dist[starts[g]:end]))
+                found.append((query_ids[i], owners[at], ids[at], dist[at]))
+        return pd.DataFrame({c: pd.Series(values, dtype=object) for c, values in zip(columns, zip(*found, strict=True), strict=True)})
+
+    kinds = [vectors[1][0].schema["_id"].dataType, *(vectors[0][0].schema[c].dataType for c in ("_own", "_id"))]
+    schema = ", ".join(f"{c} {t.simpleString()}" for c, t in zip(("_query", "_own", "_record"), kinds, strict=True)) + ", distance double"
+    cells = left.groupBy("_row", "_col").cogroup(right.groupBy("_row", "_col")).applyInPandas(best, schema)
+    order = Window.partitionBy("_query").orderBy("distance", "_own", "_record")
+    ranked = cells.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(F.col("_query").alias(query_id), "rank", F.col("_record").alias(record_id), "distance", *([F.col("_own").alias(group)] if group else []))
+
+
 # -- approximate search (inverted file over k-means cells) --------------------------
 
 def fit_cells(records: DataFrame, vec_col: str = "embedding", cells: int = 16, seed: int = 7,

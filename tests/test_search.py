@@ -97,3 +97,15 @@ def test_large_query_sets_take_the_batched_path(spark, sf001, monkeypatch):
     batched = sorted(map(tuple, search.vector_top_k(spark, sf001).collect()))
     assert batched == broadcast
     assert search.text_top_k(spark, sf001).count() > 0
+
+
+@pytest.mark.parametrize("block_bytes", [2000, 1 << 22])
+def test_grid_gives_the_rows_of_the_broadcast_search(spark, sf0001, block_bytes):
+    from tessera.operators import vectors
+
+    records = search.searchable_records(spark, sf0001)
+    queries = spark.read.parquet(f"{sf0001}/search_queries.parquet").limit(12)
+    want = vectors.nearest(records, queries, k_col=None, k=4).collect()
+    found = vectors.nearest_in_grid(records, queries, 4, block_bytes=block_bytes).collect()
+    assert {(r.query_id, r["rank"], r.rec_id) for r in found} == {(r.query_id, r["rank"], r.rec_id) for r in want}
+    assert vectors.nearest_in_grid(records.limit(0), queries, 4).count() == 0
