@@ -142,9 +142,10 @@ class Coder:
         found: list[list[bytes]] = [[] for _ in texts]
         for run in self._slices([text.decode(errors="replace") for text in texts]):
             pieces = [self.find_pieces(text) for _, text in run]
+            needed = set().union(*pieces)
             if len(self.remembered) > REMEMBERED:
-                self.remembered.clear()
-            self._remember(list(set().union(*pieces).difference(self.remembered)))
+                self.remembered = {piece: self.remembered[piece] for piece in needed.intersection(self.remembered)}
+            self._remember(list(needed.difference(self.remembered)))
             for (row, _), own in zip(run, pieces, strict=True):
                 found[row].append(b"".join(map(self.remembered.__getitem__, own)))
         return [b"".join(parts) for parts in found]
