@@ -72,8 +72,9 @@ def fit_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``(id, n_features, log_weight)`` of every document."""
+    """``docs`` with ``n_features`` and ``log_weight`` in place of the text."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,9 +84,10 @@ def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
                     n = int(rows[-1]) + 1
                     weights[first:first + n] = np.bincount(rows, shared.value[buckets])
                     counts[first:first + n] = np.bincount(rows)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts), pa.array(weights)], ["id", "n_features", "log_weight"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), pa.array(counts), pa.array(weights)], [*others, "n_features", "log_weight"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_features long, log_weight double")
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in others)
+    return docs.select(*others, "text").mapInArrow(run, f"{kinds}, n_features long, log_weight double")
 
 
 def top_k(scored: DataFrame, key: str, k: int) -> DataFrame:
@@ -112,18 +114,20 @@ def top_k(scored: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def resample(docs: DataFrame, labels: DataFrame, least_weight: float = 0.01, seed: int = 0) -> DataFrame:
-    """The documents drawn: ``(doc_id, log_weight, gumbel_key, kept)``, ``kept`` being true.
+    """The documents drawn: ``(doc_id, log_weight, gumbel_key, kept, text_hash)``, ``kept`` being true.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` and ``toxic``, and documents
     with quality 1 and toxic 0 are the target. As many documents are drawn as weigh at least ``least_weight``
     (1 being the weight of text that the target has as often as the raw documents do). Documents without a
-    word are never drawn. Without target labels all weigh the same. Repeated rows are drawn or left together.
+    word are never drawn. Without target labels all weigh the same. Repeated rows are drawn or left together. Rows that share
+    an id are judged by their own text each; ``text_hash`` (xxhash64) tells them apart. Without an id, the
+    text decides the random part.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     target = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     target = target.where("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("id"))
-    scored = log_weights(texts, fit_ratios(texts, target)).where("n_features > 0")
-    uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    scored = log_weights(texts, fit_ratios(texts.select("id", "text"), target)).where("n_features > 0")
+    uniform = (F.pmod(F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text_hash")), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = checkpointed(scored.withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(uniform))))
     count = scored.where(F.col("log_weight") >= float(np.log(least_weight))).count()
-    return top_k(scored, "gumbel_key", count).select(F.col("id").alias("doc_id"), "log_weight", "gumbel_key", F.lit(True).alias("kept"))
+    return top_k(scored, "gumbel_key", count).select(F.col("id").alias("doc_id"), "log_weight", "gumbel_key", F.lit(True).alias("kept"), "text_hash")

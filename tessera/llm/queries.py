@@ -33,12 +33,12 @@ def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` dealt to ``shards`` of near-equal bytes; a null text counts as an empty one.
 
     Every record takes 8 bytes beside its text. ``slot`` is the position in the shard and
-    ``virtual_slot`` the slot that the record's id falls in. Rows with a repeated or null
-    id keep one row each.
+    ``virtual_slot`` the slot that the record's id falls in, or its text if it has no id. Rows
+    with a repeated or null id keep one row each.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     records = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    records = checkpointed(records.withColumn("virtual_slot", sharding.slot_of("doc_id")))
+    records = checkpointed(records.withColumn("virtual_slot", sharding.slot_of("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_crc32")))))
     path = scratch_path(docs.sparkSession, "slot-map")
     sharding.store_map(sharding.assign_slots(sharding.slot_sizes(records, "virtual_slot").withColumnRenamed("virtual_slot", "slot"), shards), path)
     slot_map = sharding.read_map(docs.sparkSession, path)

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.patterns import let
+
 SLOTS = 8192
 
 
-def slot_of(*keys: str) -> Column:
-    """The slot of a record, from the columns that identify it."""
+def slot_of(*keys: str | Column) -> Column:
+    """The slot of a record, from the columns that identify it. Nulls among them change nothing."""
     return F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
 
 
@@ -29,13 +31,15 @@ def assign_slots(sizes: DataFrame, shards: int, previous: DataFrame | None = Non
     Slots go from the largest to the smallest. Each stays in the shard that ``previous``
     (an earlier version) gives, unless that no longer exists or would grow more than
     ``slack`` over an even share; then the shard with the fewest bytes takes it. Slots
-    without records are left out and go where the next edit puts them. The map has at
-    most ``SLOTS`` rows whatever the number of records, so one task can hold it.
+    without records are dealt out by a hash of slot and shard, the largest winning, so
+    that later records find a shard too and few empty slots move with a new shard. The map
+    has ``SLOTS`` rows whatever the number of records, so one task can hold it.
     """
     version = F.lit(1)
-    sized = sizes.withColumn("old", F.lit(None).cast("int"))
+    slots = sizes.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
+    sized = slots.join(sizes, "slot", "left").fillna(0, ["bytes", "records"]).withColumn("old", F.lit(None).cast("int"))
     if previous is not None:
-        sized = sizes.join(previous.select("slot", F.col("shard").alias("old")), "slot", "left")
+        sized = sized.drop("old").join(previous.select("slot", F.col("shard").alias("old")), "slot", "left")
         version = F.lit((previous.agg(F.max("version")).first()[0] or 0) + 1)
     entry = F.struct((-F.col("bytes")).alias("order"), "slot", "bytes", "records", "old")
     one = sized.agg(F.sort_array(F.collect_list(entry)).alias("slots"), F.sum("bytes").alias("total"))
@@ -48,7 +52,10 @@ def assign_slots(sizes: DataFrame, shards: int, previous: DataFrame | None = Non
               named_struct('loads', loads, 'least', cast(array_position(loads, array_min(loads)) as int) - 1,
                            'placed', array_append(a.placed, shard)))[0])[0]).placed"""))
     rows = placed.select(F.explode(F.arrays_zip("slots", "placed")).alias("x"))
-    return rows.select(version.alias("version"), "x.slots.slot", F.col("x.placed").alias("shard"), "x.slots.bytes", "x.slots.records")
+    hashes = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.xxhash64("x.slots.slot", s))
+    dealt = let(hashes, lambda h: F.array_position(h, F.array_max(h)) - 1).cast("int")
+    shard = F.when(F.col("x.slots.records") > 0, F.col("x.placed")).otherwise(dealt)
+    return rows.select(version.alias("version"), "x.slots.slot", shard.alias("shard"), "x.slots.bytes", "x.slots.records")
 
 
 def store_map(slot_map: DataFrame, path: str) -> None:
@@ -72,10 +79,12 @@ def positions(records: DataFrame, slot_map: DataFrame, order: list[str], slot: s
     """``records`` with their ``shard`` and a ``position`` in it, without gaps from 0.
 
     Records are numbered within their slot, and slots follow each other within a shard, so
-    no task ever sorts a whole shard.
+    no task ever sorts a whole shard. The slots' records are counted anew, as the map may be
+    older than some of them.
     """
-    before = F.sum("records").over(Window.partitionBy("shard").orderBy("slot")) - F.col("records")
-    starts = slot_map.select(F.col("slot").alias(slot), "shard", before.alias("before"))
+    counts = slot_map.select(F.col("slot").alias(slot), "shard").join(records.groupBy(slot).agg(F.count("*").alias("own")), slot)
+    before = F.sum("own").over(Window.partitionBy("shard").orderBy(slot)) - F.col("own")
+    starts = counts.select(slot, "shard", before.alias("before"))
     within = F.row_number().over(Window.partitionBy(slot).orderBy(*order))
     placed = records.withColumn("within", within).join(F.broadcast(starts), slot)
     return placed.withColumn("position", F.col("before") + F.col("within") - 1).drop("before", "within")

@@ -51,3 +51,10 @@ def test_benchmark_passages_are_dropped_whatever_the_ids(spark, make_text, tmp_p
     rows = [(1, clean), (1, "so " + passage), (None, clean + " " + passage), (None, clean), (None, None)]
     kept = pipeline.without_benchmark(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
     assert sorted((r.doc_id or 9, r.text or "") for r in kept) == [(1, clean), (9, ""), (9, clean)]
+
+
+def test_quality_is_judged_by_row(spark, make_text, tmp_path):
+    good = make_text(5, 60)
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, good), (1, " "), (None, good), (None, ""), (None, None)], "doc_id long, text string")
+    assert {r.text for r in pipeline.good_quality(spark, docs, str(tmp_path)).collect()} == {good}

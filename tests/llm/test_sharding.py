@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tessera.llm.queries import sharded
-from tessera.llm.sharding import assign_slots, place, read_map, slot_of, slot_sizes, store_map
+from tessera.llm.sharding import assign_slots, place, positions, read_map, slot_of, slot_sizes, store_map
 
 
 def test_positions_and_sizes(spark, sf001):
@@ -44,3 +44,22 @@ def test_edits_move_few_records(spark, tmp_path):
     assert moved.where("shard != new").count() < 0.13 * 50_000
     loads = [r[1] for r in place(records, second).groupBy("shard").agg(F.sum("size")).collect()]
     assert len(loads) == 11 and max(loads) < 1.02 * sum(loads) / 11
+
+
+def test_later_records_find_a_shard(spark):
+    """A map made from few records serves records whose slots were empty then."""
+    records = lambda a, b: spark.range(a, b).select("id", F.lit(10).alias("size")).withColumn("slot", slot_of("id"))
+    slot_map = assign_slots(slot_sizes(records(0, 500)), 6)
+    later = positions(records(500, 6500), slot_map, ["id"]).collect()
+    shards = defaultdict(list)
+    for r in later:
+        shards[r.shard].append(r.position)
+    assert len(later) == 6000 and set(shards) == set(range(6))
+    assert all(sorted(own) == list(range(len(own))) for own in shards.values())
+    assert max(map(len, shards.values())) < 1.3 * 1000
+
+
+def test_records_without_id_are_spread(spark):
+    docs = spark.range(4000).selectExpr("cast(null as long) AS doc_id", "concat('text ', id) AS text")
+    sizes = [r["count"] for r in sharded(docs, 4).groupBy("shard").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.05 * 1000
