@@ -19,14 +19,13 @@ from tessera.llm.storage import stored
 from tessera.session import read_table
 
 
-def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``; a null id equals a null one."""
-    return docs.join(ids.select(F.col("doc_id").alias("of")), F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
-
-
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws as like the good ones among the labelled."""
-    return _chosen(docs, importance.resample(docs, read_table(spark, sf_dir, "labels")))
+    """Keep the documents that importance resampling draws as like the good ones among the labelled.
+
+    Rows that share an id, or have none, are judged by their own text each.
+    """
+    drawn = importance.resample(docs, read_table(spark, sf_dir, "labels")).select(F.col("doc_id").alias("of"), F.col("text_hash").alias("its"))
+    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("its")), "left_semi")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,18 +54,20 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source its share of the words, by leaving out or repeating whole documents.
 
     A document comes as often as the mix takes its words, rounded up or down by chance, so that
-    the sources keep their shares. The chance is fixed by the document's id.
+    the sources keep their shares. The chance is fixed by the document's id and text, which
+    also tell rows with a repeated or missing id apart.
     """
-    taken = mixing.words_taken(docs).where("taken > 0")
+    row = F.xxhash64("doc_id", "text")
+    taken = mixing.words_taken(docs.withColumn("doc_id", row)).where("taken > 0")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
     copies = taken.select(F.col("doc_id").alias("of"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("copies")).where("copies > 0")
-    repeated = docs.join(copies.groupBy("of").agg(F.max("copies").alias("copies")), F.col("doc_id").eqNullSafe(F.col("of")))
+    repeated = docs.join(copies.groupBy("of").agg(F.max("copies").alias("copies")), row == F.col("of"))
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the ``shard`` of each document, in shards of near-equal size."""
-    slot = sharding.slot_of("doc_id")
+    slot = sharding.slot_of("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
     sizes = docs.select(slot.alias("slot"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).alias("size"))
     slot_map = sharding.assign_slots(sharding.slot_sizes(sizes), SHARDS)
     return sharding.place(docs.withColumn("virtual_slot", slot), slot_map, "virtual_slot")
