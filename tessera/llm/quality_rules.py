@@ -118,16 +118,24 @@ def _log_factorial(v: Column) -> Column:
     return F.when(v <= 20, F.log(F.factorial(F.least(v, F.lit(20.0)).cast("int")))).otherwise(series)
 
 
+def _binned(measure: str) -> Column:
+    """A measure rounded to three decimals, or to three digits above 100, so that bins stay few."""
+    value = F.col(measure)
+    step = F.pow(F.lit(10.0), F.floor(F.log10(F.greatest(value, F.lit(100.0)))) - 2)
+    return F.when(value <= 100, F.round(value, 3)).otherwise(F.round(value / step) * step) + 0.0
+
+
 def safe_cutoffs(labelled: DataFrame, rules: list[str], limit: float = 0.02, error: float = 0.05) -> DataFrame:
     """``(stratum, rule, cutoff)``: a document fails a rule when its measure is above the cutoff.
 
-    ``labelled`` has ``stratum``, ``good`` and a column for each rule. With a probability of
+    ``labelled`` has ``stratum``, ``good`` and a column for each rule, null where the row says nothing of
+    the rule. With a probability of
     1 - ``error`` or more, every rule of every stratum rejects at most a share of ``limit`` of the
     stratum's good documents. Among the cutoffs that keep to this, the one that tells bad from good
     best is taken. A stratum with too few labels to prove any cutoff gets none.
     """
-    measures = F.array(*[F.struct(F.lit(r).alias("rule"), (F.round(F.least(r, F.lit(100)), 3) + 0.0).alias("value")) for r in rules])
-    long = labelled.select("stratum", "good", F.explode(measures).alias("m")).select("stratum", "good", "m.*")
+    measures = F.array(*[F.struct(F.lit(r).alias("rule"), _binned(r).alias("value")) for r in rules])
+    long = labelled.select("stratum", "good", F.explode(measures).alias("m")).select("stratum", "good", "m.*").where("value IS NOT NULL")
     bins = long.groupBy("stratum", "rule", "value").agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     one = Window.partitionBy("stratum", "rule")
@@ -136,8 +144,8 @@ def safe_cutoffs(labelled: DataFrame, rules: list[str], limit: float = 0.02, err
     bins = bins.withColumns({f"{c}_all": F.greatest(F.sum(c).over(one), F.lit(1)) for c in ("good", "bad")})
     tests = max(1, labelled.select("stratum").distinct().count() * len(rules))
     allowed = bins.select("stratum", F.col("good_all").alias("n")).distinct()
-    allowed = allowed.withColumn("allowed", most_rejections(F.col("n"), limit, error / tests)).select(F.col("stratum").alias("of"), "allowed")
-    safe = bins.join(F.broadcast(allowed.groupBy("of").agg(F.max("allowed").alias("allowed"))), F.col("stratum").eqNullSafe(F.col("of")))
+    allowed = allowed.withColumn("allowed", most_rejections(F.col("n"), limit, error / tests)).select(F.col("stratum").alias("of"), "n", "allowed")
+    safe = bins.join(F.broadcast(allowed), F.col("stratum").eqNullSafe(F.col("of")) & (F.col("good_all") == F.col("n")))
     gain = F.col("bad_above") / F.col("bad_all") - 10 * F.col("good_above") / F.col("good_all")
     safe = safe.where("good_above <= allowed AND bad_above > 0").withColumn("gain", gain)
     return safe.where("gain > 0").groupBy("stratum", "rule").agg(F.max_by("value", F.struct("gain", "value")).alias("cutoff"))
@@ -149,20 +157,22 @@ def rule_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang", lim
     ``docs`` has ``doc_id``, ``text`` and the column that names the stratum (null is one of its own);
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0 or 1). Texts under 50 words, or with more
     than half of their words in repeated runs, always fail. So do those above a cutoff that
-    ``safe_cutoffs`` finds. A null text has no words and fails. Documents without a label or with a
+    ``safe_cutoffs`` finds. One labelled document in four, by a hash of the id, teaches the bad words
+    and has no say in their cutoff, as the bound holds only for labels that a rule doesn't come from. A null text has no words and fails. Documents without a label or with a
     null id are judged, but teach nothing; a repeated label row counts once.
     """
     labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    words = learn_bad_words(docs, labels).first()[0]
+    teaches = F.pmod(F.xxhash64("doc_id", F.lit("teaches words")), F.lit(4)) == 0
+    words = learn_bad_words(docs, labels.where(teaches)).first()[0]
     rows = docs.select("doc_id", "text", F.col(stratum).alias("stratum"))
     measured = text_measures(rows, F.array(*[F.lit(w) for w in words]).cast("array<string>")).drop("text")
     measured = checkpointed(measured.withColumns({r: F.expr(e).cast("double") for r, e in RULES.items()}).withColumn(
         "base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")))
     good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
-    labelled = measured.where("NOT base_failed").join(labels, "doc_id").withColumn("good", good)
+    labelled = measured.where("NOT base_failed").join(labels, "doc_id").withColumns({"good": good, "bad_words": F.when(~teaches, F.col("bad_words"))})
     cutoffs = safe_cutoffs(checkpointed(labelled.select("stratum", "good", *RULES)), list(RULES), limit, error)
     by_stratum = cutoffs.groupBy(F.col("stratum").alias("of")).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     judged = measured.join(F.broadcast(by_stratum), F.col("stratum").eqNullSafe(F.col("of")), "left")
-    failed = F.array_compact(F.array(*[F.when(F.round(F.least(r, F.lit(100)), 3) > F.col("cutoffs")[r], F.lit(r)) for r in RULES]))
+    failed = F.array_compact(F.array(*[F.when(_binned(r) > F.col("cutoffs")[r], F.lit(r)) for r in RULES]))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & (F.size(failed) == 0)).alias("kept"), failed.alias("failed_rules"))

@@ -50,6 +50,21 @@ def test_real_documents(spark, data_dir):
     check(docs.where("doc_id < 1500").select("doc_id", "text").collect(), out.where("doc_id < 1500").collect())
 
 
+def test_held_out_labels(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    out = rule_verdicts(docs, labels.where("doc_id % 4 != 1"))
+    known = out.join(labels.where("doc_id % 4 = 1"), "doc_id").where("NOT base_failed")
+    good, bad = known.where("quality = 1 AND toxic = 0"), known.where("quality = 0 OR toxic = 1")
+    assert good.where("NOT kept").count() <= 0.02 * good.count()
+    assert bad.where("NOT kept").count() >= 0.6 * bad.count()
+
+
+def test_measures_above_a_hundred_differ(spark):
+    rows = [("s", k > 500, 200.0 + 300 * (k < 500)) for k in range(5000)]
+    found = safe_cutoffs(spark.createDataFrame(rows, "stratum string, good boolean, measure double"), ["measure"], limit=0.01).collect()
+    assert [r.cutoff for r in found] == [200.0]
+
+
 @pytest.mark.parametrize("n", [0, 3, 90, 400, 3000])
 def test_binomial_bound(spark, n):
     got = spark.range(1).select(most_rejections(F.lit(n), 0.01, 0.002)).first()[0]
