@@ -82,7 +82,7 @@ class VocabularyModel:
     """A fitted, pruned vocabulary: ``term``, ``rank``, ``df`` and ``idf`` per term."""
 
     vocabulary: DataFrame
-    n_docs: int
+    n_docs: int | None = None
 
     def term_counts(self, df: DataFrame, keys: Sequence[str], tokens) -> DataFrame:
         """``keys``, ``term``, ``tf`` and ``idf`` for every vocabulary term present."""
