@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpointed
+from tessera.session import checkpointed, work_partitions
 
 BLOCK_WORDS = 64
 # Each source's documents are numbered in so many parts, for a source may hold most of all rows.
@@ -65,7 +65,8 @@ def mix_blocks(docs: DataFrame, targets: DataFrame, shards: int = 64, block_word
     start = F.greatest("begin", F.col("block") * block)
     end = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block)
     parts = parts.select("source", "block", "doc_id", "begin", (start - F.col("begin")).alias("first_word"), (end - start).alias("words"))
-    taken = _slots(targets, shards, block_words)
+    # Slots are made from a few rows, so Spark takes them for a small table; they grow with the words.
+    taken = _slots(targets, shards, block_words).hint("merge")
     return taken.join(parts, taken["of"].eqNullSafe(parts["source"]) & (taken["index"] == parts["block"])).drop("of", "index")
 
 
@@ -91,7 +92,7 @@ def _slots(targets: DataFrame, shards: int, block_words: int) -> DataFrame:
     # The last pass, if not a whole one, leaves out the last block when that is a short one.
     counted = counted.withColumn("slots", F.col("whole_passes") * F.col("blocks") + F.least("rest", "full_blocks"))
     runs = counted.where("slots > 0").withColumn("run", F.explode(F.expr(f"sequence(0L, slots - 1, {_SLOTS_AT_ONCE}L)")))
-    runs = runs.repartition("of", "run")
+    runs = runs.repartition(work_partitions(targets.sparkSession), "of", "run")
     slots = runs.withColumn("slot", F.explode(F.expr(f"sequence(run, least(run + {_SLOTS_AT_ONCE}L, slots) - 1)")))
     slots = slots.withColumns({"pass": F.floor(F.col("slot") / F.col("blocks")), "at": F.col("slot") % F.col("blocks")})
     slots = slots.withColumn("blocks", F.when(F.col("pass") < F.col("whole_passes"), F.col("blocks")).otherwise(F.col("full_blocks")))

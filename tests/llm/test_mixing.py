@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -68,6 +69,16 @@ def test_blocks_are_used_evenly(spark):
     assert uses.select("shard").distinct().count() == 4
 
 
+def test_slots_are_not_sent_to_every_task(spark):
+    docs = spark.createDataFrame([(k, "a", 4000) for k in range(300)], "doc_id long, source string, size long")
+    mix = mix_blocks(docs, source_targets(docs))
+    rows = mix.count()
+    assert rows >= 300 * 4000 // 64
+    mix.collect()
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\w+Join", plan.split("Initial Plan")[0]).group() == "SortMergeJoin"
+
+
 def test_no_documents(no_docs):
     assert words_taken(no_docs).columns == ["doc_id", "size", "source_size", "target", "taken"]
     assert words_taken(no_docs).count() == 0
