@@ -11,15 +11,19 @@ from tessera.functions.html import html_text
 from tessera.functions.text import IT_TERMS, clean_text, extract_error_codes, rewrite_terms
 from tessera.operators import loads as L
 from tessera.operators.chunking import chunk_fixed, explode_chunks
-from tessera.session import scratch_path
+from tessera.session import scratch_path, work_partitions
 from tessera.sinks.commit import path_exists
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` as they appear in ``folder``."""
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name`` as they appear in ``folder``.
+
+    ``<name>*.parquet`` can be files or folders of files. A micro-batch takes ``max_files`` of them,
+    by default enough to keep every core busy.
+    """
     schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files) \
-        .option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files or work_partitions(spark)) \
+        .parquet(os.path.join(folder, f"{name}*.parquet"))
 
 
 def run_to_completion(writer, checkpoint: str) -> None:
