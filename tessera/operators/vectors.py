@@ -29,6 +29,9 @@ from tessera.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 MAX_BROADCAST_QUERIES = 100_000
+_QUERIES_AT_ONCE = 128
+# More than the rounding error of a squared distance made from products, as a share of the largest it can be.
+_ROUNDING = 1e-12
 
 
 def _col(c) -> Column:
@@ -229,13 +232,25 @@ def nearest_in_grid(records: DataFrame, queries: DataFrame, k: int, *, record_id
         starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
         vecs, wanted = np.stack(recs["_vec"].to_numpy()).astype(np.float64), np.stack(qs["_vec"].to_numpy()).astype(np.float64)
         query_ids, found = qs["_id"].to_numpy(), []
-        for i, query in enumerate(wanted):
-            dist = np.sqrt(np.square(vecs - query).sum(axis=1))
-            nearest_own = np.minimum.reduceat(dist, starts)
-            for g in np.argsort(nearest_own, kind="stable")[:k]:
-                end = starts[g + 1] if g + 1 < len(starts) else len(dist)
-                at = starts[g] + int(np.argmin(dist[starts[g]:end]))
-                found.append((query_ids[i], owners[at], ids[at], dist[at]))
+        sizes = np.diff(np.append(starts, len(vecs)))
+        # A matrix product finds the few groups that can be among the nearest; those are then compared exactly.
+        squares = np.square(vecs).sum(axis=1)
+        largest = np.sqrt(squares.max())
+        for begin in range(0, len(wanted), _QUERIES_AT_ONCE):
+            some = wanted[begin:begin + _QUERIES_AT_ONCE]
+            rough = squares - 2 * (some @ vecs.T)
+            nearest_own = np.minimum.reduceat(rough, starts, axis=1)
+            last = min(k, len(starts)) - 1
+            slack = _ROUNDING * (largest + np.sqrt(np.square(some).sum(axis=1))) ** 2
+            limit = np.partition(nearest_own, last, axis=1)[:, last] + slack
+            for i, query in enumerate(some):
+                owned = np.flatnonzero(~(nearest_own[i] > limit[i]))
+                rows = np.repeat(starts[owned] - np.cumsum(sizes[owned]) + sizes[owned], sizes[owned]) + np.arange(sizes[owned].sum())
+                dist = np.sqrt(np.square(vecs[rows] - query).sum(axis=1))
+                edges = np.cumsum(sizes[owned]) - sizes[owned]
+                for g in np.argsort(np.minimum.reduceat(dist, edges), kind="stable")[:k]:
+                    at = edges[g] + int(np.argmin(dist[edges[g]:edges[g] + sizes[owned[g]]]))
+                    found.append((query_ids[begin + i], owners[rows[at]], ids[rows[at]], dist[at]))
         return pd.DataFrame({c: pd.Series(values, dtype=object) for c, values in zip(columns, zip(*found, strict=True), strict=True)})
 
     kinds = [vectors[1][0].schema["_id"].dataType, *(vectors[0][0].schema[c].dataType for c in ("_own", "_id"))]
