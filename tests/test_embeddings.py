@@ -119,3 +119,31 @@ def test_distinct_encoding_keeps_rows_without_text(spark):
     assert len(out) == len(rows) and all(out[i].t == t for i, t in rows)
     assert all(out[i].embedding is None for i in range(200))
     assert out[200].embedding == out[201].embedding is not None
+
+
+def test_encoded_batches_take_little_more_than_their_floats():
+    import tracemalloc
+
+    import pandas as pd
+
+    from tessera.operators.embedding import encode_series, make_encoder
+
+    texts = pd.Series([f"text {k}" for k in range(2000)] + [None, ""])
+    model = make_encoder("hashing")
+    tracemalloc.start()
+    vectors = encode_series(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(vectors[0]) == 384 and vectors[2000] is None and vectors[2001] is None
+    assert peak < 2 * 2000 * 384 * 4
+
+
+def test_distinct_texts_are_encoded_in_as_many_tasks_as_other_text_work(spark):
+    from tessera.operators.embedding import embed_distinct
+    from tessera.session import work_partitions
+
+    df = spark.createDataFrame([(k, f"text {k % 9}") for k in range(40)], "id long, text string")
+    vectors = embed_distinct(df, "text")
+    assert vectors.count() == 40
+    # Only exchanges with a number of their own keep their partitions when their data is small.
+    assert f"{work_partitions(spark)}), REPARTITION_BY_NUM" in vectors._jdf.queryExecution().executedPlan().toString()
