@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +60,17 @@ def test_sentences_and_paragraphs(spark):
     assert [g[1] for g in got] == ["p1", "p2 ", "p3\nstill p3"]
 
 
+def test_sentences_of_a_very_long_text(spark):
+    words = [f"{'word ' * (i % 3)}end{i}.{' ' * (1 + i % 2)}" for i in range(1000)]
+    text = "".join(words)
+    assert [r[2:] for r in _chunks(spark, text, C.chunk_sentences)] == brute.sentences(text)
+    began = time.monotonic()
+    long = spark.range(1).select(F.expr("repeat('This is a sentence. ', 60000)").alias("t"))
+    last = long.select(F.inline(C.chunk_sentences("t"))).agg(F.count("*"), F.max("end_idx")).first()
+    assert tuple(last) == (60000, 60000 * 20 - 1)
+    assert time.monotonic() - began < 45  # laying out each sentence behind a copy of all before it takes far longer
+
+
 def test_smoothing_examples(spark):
     def arr(texts):
         pos, items = 0, []
