@@ -33,6 +33,10 @@ FILTER_BITS = 1 << 26
 _COUNTED_AT_ONCE = 1 << 21
 _COMPARED_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1 << 20
+# In groups of more sets than this, bitmaps have 8 bits a token instead of 2: what passes by chance there grows with the square.
+_CROWDED = 64
+# How many of a set's earlier groups it names in each group.
+_EARLIER = 4
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -250,32 +254,37 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, shingle_wo
     return both.mapInArrow(run, "b long, a long").select("a", "b")
 
 
-def _signatures(members: DataFrame, percent: int) -> DataFrame:
-    """Each set's bitmap at every width at which it is compared."""
+def _signatures(members: DataFrame, percent: int, token_bits: int) -> DataFrame:
+    """Each set's bitmap at every width at which it is compared, with ``token_bits`` or more for each token."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes, bits = (batch[c].to_pylist() for c in ("set_id", "n_shingles", "bits"))
-            rows = [(i, width, folded(long, width).tobytes()) for i, n, long in zip(ids, sizes, bits, strict=True) for width in widths(n, percent)]
+            rows = [(i, width, folded(long, width).tobytes()) for i, n, long in zip(ids, sizes, bits, strict=True) for width in widths(n, percent, token_bits)]
             columns = zip(*rows, strict=True) if rows else ([], [], [])
             kinds = (pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["set_id", "width", "bits"])
 
-    return members.select("set_id", "n_shingles", "bits").mapInArrow(run, "set_id long, width int, bits binary")
+    found = members.select("set_id", "n_shingles", "bits").mapInArrow(run, "set_id long, width int, bits binary")
+    return found.withColumn("token_bits", F.lit(token_bits))
 
 
 def _distinct_groups(groups: DataFrame) -> DataFrame:
-    """One ``token`` for each distinct group of sets.
+    """One ``token`` for each distinct group of sets, and ``n``, the number of its sets.
 
     The tokens of a passage that several sets share all give the same group.
     """
     known = [F.bit_xor(F.xxhash64("set_id", F.lit(seed))).alias(f"hash_{seed}") for seed in range(2)]
     by_members = groups.groupBy("token").agg(*known, F.count("*").alias("n")).groupBy("hash_0", "hash_1", "n")
-    return by_members.agg(F.min("token").alias("token")).select("token")
+    return by_members.agg(F.min("token").alias("token")).select("token", "n")
 
 
 def _unconnected_pairs(groups: DataFrame, known: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs within a group that can be similar, but are in different components so far."""
+    """Pairs within a group that can be similar, but are in different components so far.
+
+    Near copies meet in most of their groups. A pair is left out where both sets name the same earlier
+    group: it was found there, or in one before that.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -294,12 +303,15 @@ def _unconnected_pairs(groups: DataFrame, known: DataFrame, members: DataFrame,
     def pairs_of(table: pa.Table, edges: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids, sizes, groups = (table[c].to_numpy() for c in ("set_id", "size", "component"))
         bits = table["bits"].to_pylist()
+        earlier = np.stack([table[f"earlier_{k}"].to_numpy() for k in range(_EARLIER)], axis=1)
         held: list[np.ndarray] = []
         for begin, end in zip(edges[:-1], edges[1:], strict=True):
             part = slice(begin, end)
             if end - begin > 1:
                 signatures = np.frombuffer(b"".join(bits[part]), np.uint64).reshape(end - begin, -1)
                 for i, j in similar_pairs(sizes[part], signatures, groups[part], percent):
+                    known_before = (earlier[part][i][:, :, None] == earlier[part][j][:, None, :]).any(axis=(1, 2))
+                    i, j = i[~known_before], j[~known_before]
                     held.append(np.sort(np.stack([ids[part][i], ids[part][j]], axis=1), axis=1))
             if held and (end == edges[-1] or sum(map(len, held)) > _PAIRS_AT_ONCE):
                 a, b = np.unique(np.concatenate(held), axis=0).T  # the same sets meet in many groups
@@ -311,6 +323,12 @@ def _unconnected_pairs(groups: DataFrame, known: DataFrame, members: DataFrame,
     found = found.withColumn("component", F.coalesce("component", "set_id"))
     found = found.withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)})
     found = checkpointed(found.where("low < high").select("token", "set_id", "size", "component").distinct())
-    found = found.join(_distinct_groups(found), "token", "left_semi")
-    found = found.join(_signatures(members, percent), "set_id").repartition("token", "width").sortWithinPartitions("token", "width")
+    found = found.join(_distinct_groups(found), "token").withColumn("token_bits", F.when(F.col("n") > _CROWDED, 8).otherwise(2)).drop("n")
+    # A set without so many earlier groups names itself instead, which no other set does.
+    own = Window.partitionBy("set_id").orderBy("token")
+    found = found.withColumns({f"earlier_{k}": F.coalesce(F.lag("token", k + 1).over(own), "set_id") for k in range(_EARLIER)})
+    found = checkpointed(found)
+    crowded = _likely_in(members, found.where("token_bits = 8").select("set_id"), ["set_id"])
+    signatures = _signatures(members, percent, 2).unionByName(_signatures(crowded, percent, 8))
+    found = found.join(signatures, ["set_id", "token_bits"]).repartition("token", "width").sortWithinPartitions("token", "width")
     return found.mapInArrow(run, "a long, b long").distinct()

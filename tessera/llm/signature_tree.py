@@ -22,14 +22,14 @@ def folded(bitmap: bytes, width: int) -> np.ndarray:
     return np.bitwise_or.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, width // 64))
 
 
-def widths(size: int, percent: int) -> list[int]:
+def widths(size: int, percent: int, token_bits: int = 2) -> list[int]:
     """The bitmap widths at which a set of ``size`` tokens is compared with others.
 
-    The last one has two bits or more for each token, so that the bitmap doesn't fill up. The
+    The last one has ``token_bits`` (8 at most) or more for each token, so that the bitmap doesn't fill up. The
     others are those of smaller sets that can be similar to this one. So any two similar sets meet
     at one width at least.
     """
-    low, high = ((2 * n - 1).bit_length() for n in (max(1, -(-size * percent // 100)), size))
+    low, high = ((token_bits * n - 1).bit_length() for n in (max(1, -(-size * percent // 100)), size))
     return sorted({max(BITS, 1 << k) for k in range(low, high + 1)})
 
 

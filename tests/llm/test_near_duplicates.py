@@ -111,6 +111,22 @@ def test_large_sets_with_a_common_passage_do_not_leave_the_tree():
     assert not list(similar_pairs(np.array([len(s) for s in sets]), bits, np.arange(100), 80))
 
 
+def test_many_near_copies_below_the_similarity_do_not_leave_the_tree(spark):
+    """Texts made up for the test: each changes six other words of one source, so that most pairs just miss the similarity."""
+    random = np.random.default_rng(4)
+    texts = []
+    for row in range(90):
+        changed = set((random.choice(90, 6, False) * 5).tolist())
+        texts.append(" ".join(f"w{k}x{row}" if k in changed else f"w{k}" for k in range(450)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").selectExpr("id", "CAST(text AS BINARY) AS text")
+    groups = near._with_hubs(near._groups(docs, 5, 80))
+    none = spark.createDataFrame([], "node long, component long")
+    found = near._unconnected_pairs(groups, none, near._sets(docs, 5), 80).count()
+    sets = [shingles(t) for t in texts]
+    alike = [len(a & b) / len(a | b) for i, a in enumerate(sets) for b in sets[:i]]
+    assert sum(x >= 0.8 for x in alike) <= found <= sum(x >= 0.77 for x in alike) < len(alike) / 2
+
+
 def test_filter_before_a_join_keeps_every_wanted_row(spark, monkeypatch):
     rows = spark.range(5000).selectExpr("IF(id % 7 = 0, NULL, id) AS id", "id AS other")
     wanted = rows.where("other % 5 = 0").select("id")
