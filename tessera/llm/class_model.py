@@ -1,10 +1,11 @@
 """A class-based language model: words fall into classes by exchange clustering.
 
 A word's probability is that of its class after the class before it, times that of the
-word within its class. The most frequent words are clustered one by one, all others by
-their endings, so the table of classes has a fixed size and also places unseen words. Word
-counts have no such bound: those of frequent words are sent to every task, and rare words
-meet their counts in a join.
+word within its class. The most frequent words are clustered first, one by one, with all
+others in groups by their endings. Then every other word chooses a class by the classes it
+stands between. Endings alone place only words that training has not seen. The words'
+counts and classes have no bound: those of frequent words are sent to every task, and rare
+words meet theirs in a join.
 """
 
 from __future__ import annotations
@@ -13,34 +14,38 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import stored
-from tessera.llm.tokens import Tokens, mix, tokenize
+from tessera.llm.tokens import Tokens, mix, text_slices, tokenize
 
 CLASSES = 64
 HEAD_WORDS = 2048
 ENDINGS = 512
 ROUNDS = 5
-# Words whose counts every task knows: 2 MB of hashes and as much of counts.
+# Words whose counts and classes every task knows: some 4 MB.
 KNOWN_WORDS = 1 << 18
 _UNITS = HEAD_WORDS + ENDINGS + 1
 _END = _UNITS - 1
+_SIDES = 2 * CLASSES
 _LESS = 0.5
+# A word starts from the neighbours of words with its ending, as if it had been seen so often among them.
+_LEANING = 2.0
 _PAIRS_AT_ONCE = 1 << 22
+_WORDS_AT_ONCE = 1 << 10
 
 
 @dataclass
 class ClassModel:
-    """``head`` are the sorted hashes of the words clustered one by one, ``classes`` the class of each unit."""
+    """``known`` are the sorted hashes of frequent words, ``endings`` the class of unseen words by ending."""
 
-    head: np.ndarray
     known: np.ndarray
     known_counts: np.ndarray
-    classes: np.ndarray
-    transitions: np.ndarray  # log10 of a class after another
+    known_classes: np.ndarray
+    endings: np.ndarray
     class_sizes: np.ndarray  # log10 of the smoothed number of tokens of a class
     tokens: int
     words: int
@@ -64,13 +69,16 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
+def _places(tokens: Tokens) -> np.ndarray:
+    """Where a slice's tokens stand if the end sign comes before the first document and after each."""
+    return np.arange(len(tokens.hashes)) + np.repeat(np.arange(len(tokens.starts) - 1), np.diff(tokens.starts)) + 1
+
+
 def _units(head: np.ndarray, tokens: Tokens) -> np.ndarray:
     """The units of a slice's tokens, with the end sign before the first document and after each."""
     at, found = _find(head, tokens.hashes)
-    documents = len(tokens.starts) - 1
-    out = np.full(len(tokens.hashes) + documents + 1, _END)
-    place = np.arange(len(tokens.hashes)) + np.repeat(np.arange(documents), np.diff(tokens.starts)) + 1
-    out[place] = np.where(found, at, HEAD_WORDS + _endings(tokens))
+    out = np.full(len(tokens.hashes) + len(tokens.starts), _END)
+    out[_places(tokens)] = np.where(found, at, HEAD_WORDS + _endings(tokens))
     return out
 
 
@@ -129,8 +137,8 @@ def _contexts(pairs: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.nda
     return out[0], out[1]
 
 
-def exchange(pairs: DataFrame, counts: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of class after class.
+def exchange(pairs: DataFrame, counts: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The class of each unit, the counts of class after class, and those of classes after and before each unit.
 
     Each round, Spark counts the classes around every unit. Each unit in turn then moves to the class
     that makes the text likeliest, with the classes of its neighbours as they were when counted. The
@@ -161,71 +169,218 @@ def exchange(pairs: DataFrame, counts: np.ndarray, rounds: int = ROUNDS) -> tupl
             classes[unit], moved = new, moved + (new != old)
         if not moved:
             break
-    return classes, table
-
-
-def fit(texts: DataFrame, words: DataFrame) -> ClassModel:
-    """Train on ``texts`` (with a binary ``text``), whose word counts are ``words``."""
-    top = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
-    known, known_counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    head = np.sort(known[:HEAD_WORDS])
-    ends = texts.count()
-    of_head = F.broadcast(words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).select("word"))
-    tails = words.join(of_head, "word", "left_anti").groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
-    counts, distinct = np.zeros(_UNITS), np.zeros(_UNITS)
-    at, _ = _find(head, known[:HEAD_WORDS])
-    counts[at], distinct[at] = known_counts[:HEAD_WORDS], 1
-    counts[HEAD_WORDS + tails["ending"].to_numpy()] = tails["n"].to_numpy()
-    distinct[HEAD_WORDS + tails["ending"].to_numpy()] = tails["words"].to_numpy()
-    counts[_END], distinct[_END] = ends, 1
+    return classes, table, after, before
+
+
+def count_neighbours(texts: DataFrame, head: np.ndarray, classes: np.ndarray) -> DataFrame:
+    """``(word, ending, near)`` of each word outside the head, with the classes it stands between.
+
+    An entry of ``near`` is a count times ``_SIDES`` plus the class before, or ``CLASSES`` and the class after.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def counted() -> pa.RecordBatch:
+            hashes, endings, before, after = map(np.concatenate, zip(*held, strict=True))
+            held.clear()
+            words, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+            near, counts = np.unique(np.concatenate([at * _SIDES + before, at * _SIDES + CLASSES + after]), return_counts=True)
+            of = near // _SIDES
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)[of]), pa.array(endings[first][of]), pa.array(near % _SIDES), pa.array(counts)],
+                                              ["word", "ending", "side", "n"])
+
+        for batch in batches:
+            for tokens in tokenize(batch["text"]):
+                units, places = _units(head, tokens), _places(tokens)
+                rest = units[places] >= HEAD_WORDS
+                places, around = places[rest], classes[units]
+                held.append((tokens.hashes[rest], units[places] - HEAD_WORDS, around[places - 1], around[places + 1]))
+                if sum(len(h[0]) for h in held) > _PAIRS_AT_ONCE:
+                    yield counted()
+        if held:
+            yield counted()
+
+    sides = texts.select("text").mapInArrow(run, "word long, ending long, side long, n long").repartition("word")
+    sides = sides.groupBy("word", "ending", "side").agg(F.sum("n").alias("n"))
+    return sides.groupBy("word", "ending").agg(F.collect_list(F.col("n") * _SIDES + F.col("side")).alias("near"))
+
+
+def _profiles(sides: np.ndarray) -> np.ndarray:
+    """The log probability of each class before and after a word, by the word's class, from their counts."""
+    out = []
+    for counts in np.split(sides, 2):
+        share = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + CLASSES)
+        out.append(np.log((counts + 5 * share) / (counts.sum(axis=0) + 5)))
+    return np.concatenate(out)
 
-    classes, table = exchange(stored(count_pairs(texts, head), "unit-pairs"), counts)
-    share = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
-    transitions = np.log10((table + 5 * share) / (table.sum(axis=1, keepdims=True) + 5))
-    sizes = np.bincount(classes, counts, CLASSES) + _LESS * (np.bincount(classes, distinct, CLASSES) + 1)
-    by = np.argsort(known)
-    return ClassModel(head, known[by], known_counts[by], classes, transitions, np.log10(sizes), int(counts.sum()), int(distinct.sum()), ends)
 
+def choose_classes(neighbours: DataFrame, around: np.ndarray, fixed: np.ndarray, start: np.ndarray, rounds: int = ROUNDS) -> DataFrame:
+    """``(word, n, class)``: each word's count, and the class that makes its neighbours likeliest.
 
-def score(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
-    """``docs`` (``text`` and other columns) with ``n_tokens``, ``n_known``, ``base_score`` and ``score`` in place of the text.
+    All words choose at once, then Spark counts the neighbours of each class anew for the next round.
+    ``start`` are these counts at first and ``fixed`` those of words that keep their class. ``around`` is
+    how often, on average, each class stands next to a word with a given ending.
+    """
+
+    def chosen(batches: Iterator[pa.RecordBatch], profiles: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        leaning = _LEANING * around @ profiles
+        for whole in batches:
+            for first in range(0, whole.num_rows, _WORDS_AT_ONCE):
+                batch = whole.slice(first, _WORDS_AT_ONCE)
+                near, sizes = batch["near"].flatten().to_numpy(), batch["near"].value_lengths().to_numpy()
+                starts, side, n = np.cumsum(sizes) - sizes, near % _SIDES, near // _SIDES
+                fit = np.add.reduceat(profiles[side] * n[:, None], starts) + leaning[batch["ending"].to_numpy()]
+                yield batch, np.argmax(fit[:, :CLASSES - 1], axis=1), starts, side, n
+
+    for _ in range(rounds - 1):
+        def tally(batches: Iterator[pa.RecordBatch], profiles: np.ndarray = _profiles(start)) -> Iterator[pa.RecordBatch]:
+            table = np.zeros(_SIDES * CLASSES)
+            for _, best, starts, side, n in chosen(batches, profiles):
+                table += np.bincount(side * CLASSES + np.repeat(best, np.diff([*starts, len(side)])), n, len(table))
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table)), pa.array(table[table > 0].astype(np.int64))], ["place", "n"])
+
+        counts = neighbours.mapInArrow(tally, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        start = fixed.copy()
+        start.ravel()[counts["place"].to_numpy()] += counts["n"].to_numpy()
+
+    def choose(batches: Iterator[pa.RecordBatch], profiles: np.ndarray = _profiles(start)) -> Iterator[pa.RecordBatch]:
+        for batch, best, starts, side, n in chosen(batches, profiles):
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(np.add.reduceat(np.where(side < CLASSES, n, 0), starts)), pa.array(best)], ["word", "n", "class"])
+
+    return neighbours.mapInArrow(choose, "word long, n long, class long")
 
-    ``score`` is the model's log10 probability of the words and the end after them, ``base_score`` that of
-    single words with one added to each count.
+
+def fit(texts: DataFrame, words: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Train on ``texts`` (with a binary ``text``), whose word counts are ``words``.
+
+    Returns the model and ``(word, n, class)`` of every word.
+    """
+    most = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).select("word", "n")
+    top = most.toArrow().sort_by("word")
+    by = np.argsort(top["word"].to_numpy().view(np.uint64))
+    head, ends = top["word"].to_numpy().view(np.uint64)[by], texts.count()
+    tails = words.join(F.broadcast(most.select("word")), "word", "left_anti").groupBy("ending").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_UNITS)
+    counts[:len(head)] = top["n"].to_numpy()[by]
+    counts[HEAD_WORDS + tails["ending"].to_numpy()] = tails["n"].to_numpy()
+    counts[_END] = ends
+
+    classes, table, after, before = exchange(stored(count_pairs(texts, head), "unit-pairs"), counts)
+    endings, sides = classes[HEAD_WORDS:_END], np.concatenate([before, after], axis=1)
+    around = sides[HEAD_WORDS:_END] / np.maximum(counts[HEAD_WORDS:_END, None], 1)
+    fixed = np.zeros((CLASSES, _SIDES))
+    np.add.at(fixed, classes[:HEAD_WORDS], sides[:HEAD_WORDS])
+    neighbours = stored(count_neighbours(texts, head, classes), "neighbours")
+    others = choose_classes(neighbours, around, fixed.T.copy(), np.concatenate([table, table.T]))
+    firsts = pa.table({"word": head.view(np.int64), "n": counts[:len(head)].astype(np.int64), "class": classes[:len(head)]})
+    words = stored(others.unionByName(texts.sparkSession.createDataFrame(firsts)), "word-classes")
+
+    known = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    by = np.argsort(known["word"].to_numpy().view(np.uint64))
+    hashes, known_counts, known_classes = (known[c].to_numpy()[by] for c in ("word", "n", "class"))
+    of_class = words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    tokens, distinct = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
+    tokens[of_class["class"].to_numpy()], distinct[of_class["class"].to_numpy()] = of_class["n"].to_numpy(), of_class["words"].to_numpy()
+    tokens[-1], distinct[-1] = ends, 1
+    return ClassModel(hashes.view(np.uint64), known_counts, known_classes.astype(np.uint8), endings.astype(np.uint8),
+                      np.log10(tokens + _LESS * (distinct + 1)), int(tokens.sum()), int(distinct.sum()), ends), words
+
+
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
+def classify(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
+    """``docs`` with ``classes`` in place of the text: a byte for the class of each word, and one for the end.
+
+    ``n_tokens`` and ``n_known`` count words and end, and ``base_score`` is their log10 probability with one
+    added to each count. ``within`` is the part of the model's that lies within the classes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     others = [c for c in docs.columns if c != "text"]
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in others)
+    numbers = ["n_tokens", "n_known", "base_score", "within"]
+    kinds += "n_tokens long, n_known long, base_score double, within double, classes binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
             for tokens in tokenize(batch["text"]):
                 n = len(tokens.starts) - 1
-                row = np.repeat(np.arange(n), np.diff(tokens.starts))
-                classes = m.classes[_units(m.head, tokens)]
-                ended = np.repeat(np.arange(n), np.diff(tokens.starts) + 1)
-                total = np.bincount(ended, m.transitions[classes[:-1], classes[1:]] - m.class_sizes[classes[1:]], n)
+                row, places = np.repeat(np.arange(n), np.diff(tokens.starts)), _places(tokens) - 1
                 at, found = _find(m.known, tokens.hashes)
-                count = m.known_counts[at[found]] if len(m.known) else np.empty(0)
-                total += np.bincount(row[found], np.log10(count + _LESS), n) + np.log10(m.ends + _LESS)
+                classes = np.full(len(row) + n, CLASSES - 1, np.uint8)
+                classes[places] = m.endings[_endings(tokens)]
+                classes[places[found]] = m.known_classes[at[found]]
+                count = m.known_counts[at[found]]
+                sizes, offsets = np.diff(tokens.starts) + 1, tokens.starts + np.arange(n + 1)
+                within = np.bincount(row[found], np.log10(count + _LESS), n) + np.log10(m.ends + _LESS)
+                within -= np.add.reduceat(np.where(np.isin(np.arange(len(classes)), places[~found]), 0, m.class_sizes[classes]), offsets[:-1])
                 base = np.bincount(row[found], np.log10(count + 1), n) + np.log10(m.ends + 1)
-                sizes = np.diff(tokens.starts) + 1
                 known = np.bincount(row[found], minlength=n) + (m.ends > 0)
-                rare = pa.ListArray.from_arrays(np.searchsorted(row[~found], np.arange(n + 1)).astype(np.int32), pa.array(tokens.hashes[~found].view(np.int64)))
+                rare = pa.StructArray.from_arrays([pa.array(tokens.hashes[~found].view(np.int64)), pa.array((places - offsets[row])[~found]), pa.array(classes[places[~found]].astype(np.int64))],
+                                                  ["word", "at", "class"])
+                rare = pa.ListArray.from_arrays(np.searchsorted(row[~found], np.arange(n + 1)).astype(np.int32), rare)
                 part = batch.slice(tokens.first, n)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in others), pa.array(sizes), pa.array(known), pa.array(base - sizes * np.log10(m.tokens + m.words + 1)), pa.array(total), rare],
-                    [*others, "n_tokens", "n_known", "base_score", "score", "rare"])
+                    [*(part[c] for c in others), pa.array(sizes), pa.array(known), pa.array(base - sizes * np.log10(m.tokens + m.words + 1)), pa.array(within), _binary(classes, offsets), rare],
+                    [*others, *numbers, "classes", "rare"])
 
-    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
-    scored = docs.select(*others, "text").mapInArrow(run, f"{kinds}, n_tokens long, n_known long, base_score double, score double, rare array<long>")
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words.select("word", "n"), "word", "left")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_slices(batch["classes"]):
+                part, classes = batch.slice(first, len(offsets) - 1), data.copy()
+                found = part["found"].fill_null([])
+                at = found.flatten().to_numpy()
+                classes[np.repeat(offsets[:-1], found.value_lengths().to_numpy()) + at // CLASSES] = at % CLASSES
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in [*others, *numbers]), _binary(classes, offsets)], [*others, *numbers, "classes"])
+
+    counted = docs.select(*others, "text").mapInArrow(run, f"{kinds}, rare array<struct<word: long, at: long, class: long>>")
+    counted = stored(counted.withColumn("row", F.monotonically_increasing_id()), "counted-texts")
+    rare = counted.select("row", F.explode("rare").alias("rare")).select("row", "rare.word", "rare.at", F.col("rare.class").alias("by_ending"))
+    rare = rare.join(words, "word", "left")
     count = F.coalesce("n", F.lit(0))
-    rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(count + 1)).alias("base"), F.sum(F.log10(count + _LESS)).alias("total"))
-    added = {"n_known": "more", "base_score": "base", "score": "total"}
-    return scored.join(rare, "row", "left").withColumns({a: F.col(a) + F.coalesce(b, F.lit(0)) for a, b in added.items()}).select(
-        *others, "n_tokens", "n_known", "base_score", "score")
+    size = F.element_at(F.lit(model.class_sizes.tolist()), (F.coalesce("class", "by_ending") + 1).cast("int"))
+    rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(count + 1)).alias("base"), F.sum(F.log10(count + _LESS) - size).alias("inside"),
+                                   F.collect_list(F.col("at") * CLASSES + F.col("class")).alias("found"))
+    added = {"n_known": "more", "base_score": "base", "within": "inside"}
+    return counted.join(rare, "row", "left").withColumns({a: F.col(a) + F.coalesce(b, F.lit(0)) for a, b in added.items()}).select(
+        *others, *numbers, "classes", "found").mapInArrow(place, kinds)
+
+
+def _steps(classes: np.ndarray) -> np.ndarray:
+    """The number of each pair of a class and the one before it, where texts follow each other and end with the end's."""
+    return np.concatenate([[CLASSES - 1], classes[:-1]]).astype(np.int64) * CLASSES + classes
+
+
+def transitions(sequences: DataFrame) -> np.ndarray:
+    """The log10 probability of each class after another, from the ``classes`` of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for _, classes, _ in text_slices(batch["classes"]):
+                table += np.bincount(_steps(classes), minlength=len(table))
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table)), pa.array(table[table > 0])], ["step", "n"])
+
+    counts = sequences.select("classes").mapInArrow(run, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(CLASSES * CLASSES)
+    table[counts["step"].to_numpy()] = counts["n"].to_numpy()
+    table = table.reshape(CLASSES, CLASSES)
+    share = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
+    return np.log10((table + 5 * share) / (table.sum(axis=1, keepdims=True) + 5))
+
+
+def score(sequences: DataFrame, steps: np.ndarray) -> DataFrame:
+    """Classified texts with ``score``, the model's log10 probability of the words and the end after them."""
+    flat = steps.ravel()
+
+    @F.pandas_udf("double")
+    def between(column: pd.Series) -> pd.Series:
+        return pd.Series([flat[_steps(np.frombuffer(c, np.uint8))].sum() for c in column], dtype=float)
+
+    return sequences.withColumn("score", F.col("within") + between("classes")).drop("within", "classes")
 
 
 def held_out(id_col: str) -> Column:
@@ -243,5 +398,6 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", held_out("doc_id").alias("held_out"), F.col("text").cast("binary").alias("text"))
     training = texts.where("NOT held_out").select("text")
     words = stored(count_words(training), "words")
-    model = fit(training, words)
-    return score(texts, model, words).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    model, words = fit(training, words)
+    sequences = stored(classify(texts, model, words), "class-sequences")
+    return score(sequences, transitions(sequences.where("NOT held_out"))).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

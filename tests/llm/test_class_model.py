@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 from math import isclose, log10
 
+from tessera.llm import class_model
 from tessera.llm.class_model import score_documents
 
 
@@ -44,3 +46,19 @@ def test_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([(k, words[k % 30]) for k in range(300)], "doc_id long, text string")
     scores = {r.doc_id % 30: r.score for r in score_documents(docs).collect()}
     assert 0.5 < sum(10**s for s in scores.values()) <= 1
+
+
+def test_every_word_chooses_a_class(spark):
+    """Two kinds of words alternate. There are 4000 of each, equally frequent and alike in their endings."""
+    rng = random.Random(1)
+    texts = [" ".join(f"{rng.randrange(4000) * 2 + k % 2}ing" for k in range(100)) for _ in range(1200)]
+    rows = score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("held_out").collect()
+    assert sum(r.score - r.base_score for r in rows) > 0.2 * sum(r.n_tokens for r in rows)
+
+
+def test_classes_met_in_a_join_score_alike(spark, odd_docs, monkeypatch):
+    """Words whose counts and classes aren't sent to every task give the same scores."""
+    sent = {(r.doc_id, r.n_tokens): r.score for r in score_documents(odd_docs).collect()}
+    monkeypatch.setattr(class_model, "KNOWN_WORDS", 5)
+    joined = {(r.doc_id, r.n_tokens): r.score for r in score_documents(odd_docs).collect()}
+    assert sent.keys() == joined.keys() and all(isclose(sent[k], joined[k], rel_tol=1e-9) for k in sent)
