@@ -35,6 +35,7 @@ _LESS = 0.5
 # A word starts from the neighbours of words with its ending, as if it had been seen so often among them.
 _LEANING = 2.0
 _PAIRS_AT_ONCE = 1 << 22
+_NEIGHBOURS_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 1 << 10
 
 
@@ -196,7 +197,7 @@ def count_neighbours(texts: DataFrame, head: np.ndarray, classes: np.ndarray) ->
                 rest = units[places] >= HEAD_WORDS
                 places, around = places[rest], classes[units]
                 held.append((tokens.hashes[rest], units[places] - HEAD_WORDS, around[places - 1], around[places + 1]))
-                if sum(len(h[0]) for h in held) > _PAIRS_AT_ONCE:
+                if sum(len(h[0]) for h in held) > _NEIGHBOURS_AT_ONCE:
                     yield counted()
         if held:
             yield counted()
@@ -316,7 +317,9 @@ def classify(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
                 count = m.known_counts[at[found]]
                 sizes, offsets = np.diff(tokens.starts) + 1, tokens.starts + np.arange(n + 1)
                 within = np.bincount(row[found], np.log10(count + _LESS), n) + np.log10(m.ends + _LESS)
-                within -= np.add.reduceat(np.where(np.isin(np.arange(len(classes)), places[~found]), 0, m.class_sizes[classes]), offsets[:-1])
+                of_class = m.class_sizes[classes]
+                of_class[places[~found]] = 0
+                within -= np.add.reduceat(of_class, offsets[:-1])
                 base = np.bincount(row[found], np.log10(count + 1), n) + np.log10(m.ends + 1)
                 known = np.bincount(row[found], minlength=n) + (m.ends > 0)
                 rare = pa.StructArray.from_arrays([pa.array(tokens.hashes[~found].view(np.int64)), pa.array((places - offsets[row])[~found]), pa.array(classes[places[~found]].astype(np.int64))],
