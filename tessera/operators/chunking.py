chunk_word_aligned: cut each window out of the text once

Symptom: cutting documents at spaces took 2739 task seconds per input GB, nearly all of it CPU time in one stage.
Evidence: the expression for one window's edges held 238 copies of the slice of the text, since each step repeated the one before wherever it used its value.
Fix: the window, its new start and its last space are each evaluated once and bound; chunks and offsets are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1009 -> 187 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5356 -> 518 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1008 -> 185 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -112,8 +112,7 @@ def chunk_sliding(text, size: int = 1000, overlap: int = 200) -> Column:
 
 def _last_space(s: Column) -> Column:
     """0-based index of the last U+0020 in ``s``, or -1."""
-    r = F.instr(F.reverse(s), " ")
-    return F.when(r > 0, F.char_length(s) - r).otherwise(F.lit(-1))
+    return let(s, lambda s: F.char_length(s) - F.char_length(F.substring_index(s, " ", -1)) - 1)
 
 
 def chunk_word_aligned(text, size: int = 1000, overlap: int = 200, align: str = "snap") -> Column:
@@ -133,16 +132,21 @@ def chunk_word_aligned(text, size: int = 1000, overlap: int = 200, align: str =
 
     if align == "trim":
         def adjust(text, s, k, last):
-            first = F.instr(_slice(text, s["start"], s["end"]), " ") - 1
-            start = F.when((k > 0) & (first > 0), s["start"] + first + 1).otherwise(s["start"])
-            q = _last_space(_slice(text, start, s["end"]))
-            end = F.when((k < last) & (q > 0), start + q).otherwise(s["end"])
-            return F.struct(start.alias("start"), end.alias("end"))
+            # Each step reads the one before several times, so each is evaluated once and bound.
+            def trim_start(window):
+                first = F.instr(window, " ")
+                return let(F.when((k > 0) & (first > 1), first).otherwise(0), lambda skip: trim_end(window, skip))
+
+            def trim_end(window, skip):
+                start = s["start"] + skip
+                return let(_last_space(F.substr(window, skip + 1)), lambda q: F.struct(
+                    start.alias("start"), F.when((k < last) & (q > 0), start + q).otherwise(s["end"]).alias("end")))
+
+            return let(_slice(text, s["start"], s["end"]), trim_start)
     else:
         def snap(text, cut):
             lo = F.greatest(cut - step, F.lit(0))
-            q = _last_space(_slice(text, lo, cut))
-            return F.when(q >= 0, lo + q + 1).otherwise(cut)
+            return let(_last_space(_slice(text, lo, cut)), lambda q: F.when(q >= 0, lo + q + 1).otherwise(cut))
 
         def adjust(text, s, k, last):
             start = F.when(k > 0, snap(text, s["start"])).otherwise(s["start"])

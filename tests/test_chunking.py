@@ -40,6 +40,20 @@ def test_word_alignment(spark):
     assert snap == [(0, "alpha beta ", 0, 11), (1, "gamma delta", 11, 22)]
 
 
+def test_word_alignment_cuts_each_window_a_fixed_number_of_times(spark):
+    chunks = spark.createDataFrame([("a b",)], "t string").select(C.chunk_word_aligned("t", 1000, 200, "trim"))
+    plan = chunks._jdf.queryExecution().analyzed().toString()
+    assert plan.count("array_join(") <= 4
+
+
+def test_word_alignment_of_odd_texts(spark):
+    texts = [None, "", " ", "a", "     " * 5, "x" * 30, " leading", "trailing ", "é à ü " * 6, "\u00a0no plain\tspace\n" * 3, "𝒳 𝒴𝒵 " * 7]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    got = df.select("id", F.inline(C.chunk_word_aligned("t", 10, 3, "trim"))).orderBy("id", "chunk_id").collect()
+    expected = [(i, k, t[s:e], s, e) for i, t in enumerate(texts) if t for k, (s, e) in enumerate(brute.word_aligned_trim(t, 10, 3))]
+    assert [tuple(r) for r in got] == expected
+
+
 def test_array_word_count_semantic_multiscale(spark):
     df = spark.createDataFrame([("abcdefghij",), ("",), (None,)], "t string")
     assert [r[0] for r in df.select(C.chunk_array("t", 5)).collect()] == [["abcde", "fghij"], [], None]
