chunk_top_terms: weigh each chunk's terms inside its own row

Symptom: weighting the chunks of the corpus wrote and read 227 MB of shuffle for 31 MB of input.
Evidence: 175 MB of it came from two exchanges of the whole chunk table, one with the texts and one with their token arrays, which only brought each chunk's term counts back to the chunk they came from.
Fix: a chunk holds all its tokens, so Spark ML's CountVectorizerModel counts them in place. The vocabulary it looks them up in is at most max_features terms at any data size. Terms and weights are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 808 -> 619 s, shuffle 2.37 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 236 -> 34 MB; at 6 GB of input CPU 3662 -> 2858 s, shuffle 13.91 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.42 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 875 -> 35 MB; with hot keys, at 1 GB of input CPU 787 -> 618 s, shuffle 2.37 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 236 -> 34 MB.

@@ -9,14 +9,17 @@ The vocabulary is bounded by ``max_features``, which is what makes broadcasting
 it to the token join safe at any corpus size. Token rows are joined to it
 without a shuffle and counted per document; when the input is already hash
 partitioned by the document key, the counting needs no exchange either.
+``weight_arrays`` counts inside each row and shuffles nothing.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,7 +28,6 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tessera.functions.patterns import let
 from tessera.functions.stopwords import stop_words
 from tessera.functions.text import split_ascii_whitespace
-from tessera.session import work_partitions
 
 VOCABULARY_SCHEMA = StructType([
     StructField("term", StringType(), False),
@@ -106,19 +108,24 @@ class VocabularyModel:
     def weight_arrays(self, df: DataFrame, keys: Sequence[str], tokens) -> DataFrame:
         """Every row of ``df`` plus ``terms`` (ascending) and aligned ``weights``.
 
-        ``df`` is hash-partitioned by ``keys`` once; the term counts, the regrouping
-        per row and the join back to the rows all reuse that partitioning, so the
-        whole step has a single exchange.
+        ``keys`` tell the rows apart; a row without them gets no terms. A row holds all its
+        tokens, so they are counted where the row is and nothing is shuffled.
         """
-        df = df.repartition(work_partitions(df.sparkSession), *keys)
-        per_row = self.weights(df, keys, tokens).groupBy(*keys).agg(
-            F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("_tw")
-        )
-        out = df.join(per_row, list(keys), "left")
-        tw = F.coalesce(F.col("_tw"), F.array().cast("array<struct<term:string,weight:double>>"))
-        return out.withColumn("terms", F.transform(tw, lambda s: s["term"])) \
-                  .withColumn("weights", F.transform(tw, lambda s: s["weight"])) \
-                  .drop("_tw")
+        # What each term weighs when it occurs once.
+        single = self.weights(self.vocabulary.select(F.array("term").alias("words")), [], "words")
+        known = sorted((r.asDict() for r in single.collect()), key=lambda r: r["term"])
+        if not known:
+            return df.withColumns({"terms": F.array().cast("array<string>"), "weights": F.array().cast("array<double>")})
+        # The counter numbers the terms as they are ordered here, so its indices ascend with the terms.
+        counter = CountVectorizerModel.from_vocabulary([r["term"] for r in known], inputCol="_words", outputCol="_counts")
+        entries = F.from_json(F.lit(json.dumps(known)), "array<struct<term:string,weight:double>>")
+        has_keys = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+        words = F.coalesce(F.when(has_keys, _col(tokens)), F.array().cast("array<string>"))
+        counts = F.unwrap_udt(F.col("_counts"))
+        return counter.transform(df.withColumn("_words", words)).withColumns({
+            "terms": F.transform(counts["indices"], lambda i: F.get(entries, i)["term"]),
+            "weights": F.zip_with(counts["indices"], counts["values"], lambda i, tf: tf * F.get(entries, i)["weight"]),
+        }).drop("_words", "_counts")
 
 
 def fit_vocabulary(df: DataFrame, tokens, min_df: int = 5, max_df: float = 0.95,

@@ -9,8 +9,8 @@ reports how many records each stage processed, measured during the run itself.
 Plan shape: one shuffle to drop repeated document keys; HTML parsing in Arrow
 batches only for markup rows; cleaning and chunking inside the JVM, per row; the
 chunk table is written once to the shared checkpoint folder so the vocabulary fit
-and the weighting read it instead of recomputing it; the weighting joins tokens to
-the (bounded, broadcast) vocabulary.
+and the weighting read it instead of recomputing it; the weighting counts each chunk's
+tokens in place, by the (bounded, broadcast) vocabulary.
 """
 
 from __future__ import annotations

@@ -20,6 +20,27 @@ def test_weights_worked_example(spark):
     assert math.isclose(got[(2, "z")], math.log(1.5))
 
 
+def test_weight_arrays_of_odd_rows_without_a_shuffle(spark):
+    rows = [(1, 0, ["b", "a", "b", "é", "𝒳"]), (1, 1, []), (2, 0, None), (None, 0, ["a"]), (3, 0, ["ﬀ", "𝒳", "a", "rare"])]
+    chunks = spark.createDataFrame(rows, "doc_id long, chunk_id int, tokens array<string>")
+    model = fit_vocabulary(chunks, F.array_remove("tokens", "rare"), min_df=1, max_df=1.0)
+    weighted = model.weight_arrays(chunks, ["doc_id", "chunk_id"], "tokens")
+    got = {(r.doc_id, r.chunk_id): (r.terms, r.weights) for r in weighted.collect()}
+    idf = {r.term: r.idf for r in model.vocabulary.collect()}
+    assert got == {
+        (1, 0): (["a", "b", "é", "𝒳"], [idf["a"], 2 * idf["b"], idf["é"], idf["𝒳"]]),
+        (3, 0): (["a", "ﬀ", "𝒳"], [idf["a"], idf["ﬀ"], idf["𝒳"]]),
+        (1, 1): ([], []), (2, 0): ([], []), (None, 0): ([], []),
+    }
+    assert "Exchange" not in weighted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_weight_arrays_with_an_empty_vocabulary(spark):
+    chunks = spark.createDataFrame([(1, ["a"])], "doc_id long, tokens array<string>")
+    weighted = fit_vocabulary(chunks, "tokens", min_df=5).weight_arrays(chunks, ["doc_id"], "tokens")
+    assert [tuple(r) for r in weighted.collect()] == [(1, ["a"], [], [])]
+
+
 def test_vocabulary_order_and_pruning(spark):
     rows = [(i, ["common", "mid"] if i < 6 else ["common"]) for i in range(10)]
     docs = spark.createDataFrame(rows, "doc_id long, tokens array<string>")
