@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import html as std_html
+import re
+import unicodedata
 
 from pyspark.sql import functions as F
 
@@ -21,6 +23,20 @@ def test_punctuation_keeps_letters_of_any_script(spark):
     assert one(spark, "café_1, für!", lambda c: T.remove_punctuation(c, ascii_only=True)) == "caf_1 fr"
 
 
+def test_cleaning_follows_its_rule_for_every_character(spark):
+    chars = [chr(i) for i in (*range(1, 0x370), *range(0x2000, 0x2070), 0x3000)]
+    text = "".join(f"a{c}{c}Z {c}" for c in chars)
+    kept = "".join(c for c in text if unicodedata.category(c)[0] in "LN" or c == "_" or c.isspace())
+    assert one(spark, text, T.remove_punctuation) == kept
+    spaced = "".join(" " if c.isspace() else c for c in text)
+    assert one(spark, text, T.collapse_whitespace) == re.sub(" +", " ", spaced)
+
+
+def test_cleaning_tells_common_characters_apart_first(spark):
+    plan = spark.createDataFrame([("a",)], "t string").select(T.clean_text("t"))._jdf.queryExecution().analyzed().toString()
+    assert "[[^a-z ]&&" in plan and "[[^!-~]&&" in plan
+
+
 def test_clean_chain_feeds_each_step(spark):
     assert one(spark, "A1, B!", T.clean_chain) == "a b"
     assert one(spark, None, T.clean_chain) is None
