chunk_word_aligned: measure each text once when laying out windows

Symptom: after the windows' edges became cheap, chunking still took 240 JVM CPU seconds per input GB.
Evidence: the expression for the windows counted the characters of the whole text again in each place that used its length.
Fix: the length is taken once and bound. All fixed windows share this code; their spans are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1009 -> 187 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5356 -> 518 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1008 -> 185 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -83,20 +83,18 @@ def window_spans(text, size: int = 1000, overlap: int = 0, keep_tail: bool = Fal
     empty text gives no spans.
     """
     _check_window(size, overlap)
-    text = _col(text)
-    n = F.char_length(text)
     step = size - overlap
-    if keep_tail:
-        count = _ceil_div(n, step)
-    else:
-        count = F.when(n <= size, F.lit(1)).otherwise(_ceil_div(n - size, step) + 1)
-    spans = let(n, lambda n: F.transform(
-        F.sequence(F.lit(0), count - 1),
-        lambda k: F.struct(
-            (k * step).alias("start"), F.least(k * step + size, n).alias("end")
-        ),
-    ))
-    return F.when(n > 0, spans).otherwise(_empty("array<struct<start:int,end:int>>"))
+
+    def spans(n):
+        if keep_tail:
+            count = _ceil_div(n, step)
+        else:
+            count = F.when(n <= size, F.lit(1)).otherwise(_ceil_div(n - size, step) + 1)
+        windows = F.transform(F.sequence(F.lit(0), count - 1), lambda k: F.struct(
+            (k * step).alias("start"), F.least(k * step + size, n).alias("end")))
+        return F.when(n > 0, windows).otherwise(_empty("array<struct<start:int,end:int>>"))
+
+    return let(F.char_length(_col(text)), spans)
 
 
 def chunk_fixed(text, size: int = 1000, overlap: int = 0, keep_tail: bool = False) -> Column:

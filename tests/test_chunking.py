@@ -27,6 +27,11 @@ def test_fixed_windows(spark):
     assert _chunks(spark, None, lambda t: C.chunk_fixed(t, 5, 2)) == []
 
 
+def test_windows_measure_the_text_once(spark):
+    windows = spark.createDataFrame([("ab",)], "t string").select(C.window_spans("t", 1000, 200).alias("spans"))
+    assert windows._jdf.queryExecution().analyzed().toString().count("char_length(t") == 1
+
+
 def test_bad_overlap_rejected():
     with pytest.raises(ValueError):
         C.window_spans("t", 5, 5)
